@@ -42,7 +42,7 @@ def path_date(path: str | Column) -> Column:
     y, m, d = segment(path, 2), segment(path, 3), segment(path, 4)
     ok = y.rlike("^[0-9]{4}$") & m.rlike("^[0-9]{1,2}$") & d.rlike("^[0-9]{1,2}$")
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_padded(path: str | Column) -> Column:
