@@ -97,29 +97,47 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
-_VERSION_SUFFIX = re.compile(r"\.v\d+-[0-9a-f]+$")
+_TAGGED = re.compile(r"\.v(?P<tag>[0-9A-Za-z_-]+)~[0-9a-f]+$")
 
 
-def _next_version(location: str) -> str:
-    base = _VERSION_SUFFIX.sub("", location.rstrip("/"))
-    return f"{base}.v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+def _next_version(location: str, tag: str | None = None) -> str:
+    base = _TAGGED.sub("", location.rstrip("/"))
+    return f"{base}.v{tag or time.time_ns()}~{uuid.uuid4().hex[:8]}"
 
 
-def replace_table_rows(spark: SparkSession, table: str, df: DataFrame, fmt: str = "parquet") -> str:
-    """Staged replacement: write ``df`` beside the table, then point the table at the new directory.
+def version_tag(location: str) -> str | None:
+    """The tag a staged directory was written under, or None for an untagged location."""
+    m = _TAGGED.search(location.rstrip("/"))
+    return m.group("tag") if m else None
 
-    ``df`` may read ``table`` itself: the old files stay untouched until the switch.
-    """
+
+def stage_rows(spark: SparkSession, table: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None) -> str:
+    """Write ``df``, shaped as ``table``, to a new directory beside the table's location; the table is
+    not touched. A failed write removes its own partial directory."""
     target = spark.table(table)
     ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
-    staged = _next_version(table_location(spark, table))
+    staged = _next_version(table_location(spark, table), tag)
     try:
         ordered.write.format(fmt).mode("errorifexists").save(staged)
     except Exception:
         delete_own_dir(spark, staged)
         raise
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{staged}'")
+    return staged
+
+
+def switch_location(spark: SparkSession, table: str, location: str) -> None:
+    """Point ``table`` at a staged directory; the next read sees its rows."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {table}")
+
+
+def replace_table_rows(spark: SparkSession, table: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None) -> str:
+    """Staged replacement: write ``df`` beside the table, then point the table at the new directory.
+
+    ``df`` may read ``table`` itself: the old files stay untouched until the switch.
+    """
+    staged = stage_rows(spark, table, df, fmt, tag)
+    switch_location(spark, table, staged)
     return staged
 
 

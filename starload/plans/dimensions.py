@@ -34,10 +34,10 @@ def build_profile_dimension(profiles: DataFrame) -> DataFrame:
     return profiles.select(F.col("user_id").cast("bigint").alias("user_id"))
 
 
-def ownership_rows(pages: DataFrame) -> DataFrame:
+def ownership_rows(pages: DataFrame, keep=("user_id",)) -> DataFrame:
     """One (user_id, set_num) per element of every page's results; a null element or set gives a null set_num."""
-    flat = explode_array(pages, "results", keep=["user_id"], element="e", position=None)
-    return flat.select("user_id", F.col("e.set.set_num").alias("set_num"))
+    flat = explode_array(pages, "results", keep=list(keep), element="e", position=None)
+    return flat.select(*keep, F.col("e.set.set_num").alias("set_num"))
 
 
 def build_ownership_fact(pages: DataFrame) -> DataFrame:

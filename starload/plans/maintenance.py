@@ -176,13 +176,17 @@ def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIR
     return spark.table(table)
 
 
-def upsert_profiles(spark: SparkSession, table: str, day_rows: DataFrame) -> None:
-    """Merge profiles on user_id: each user's best row of their latest day replaces their row or is
-    inserted; users absent from ``day_rows`` keep theirs. Written as one staged replacement."""
-    fresh = latest_profile_rows(day_rows)
-    current = spark.table(table)
-    kept = current.join(fresh.select("user_id"), "user_id", "left_anti")
-    TB.replace_table_rows(spark, table, kept.unionByName(fresh))
+def upsert_profiles(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Merge profile rows on user_id into the profile table, as one staged replacement.
+
+    A user's row is replaced when the new rows hold a later day (or, on the same day, a later
+    last_activity or greater username); new users are inserted and users absent from ``rows`` keep
+    theirs. Late rows of an earlier day therefore never overwrite a newer profile, so merging days in
+    any grouping gives the result of merging them one by one in date order.
+    """
+    cols = ["user_id", "username", "location", "last_activity", "load_date"]
+    current = spark.table(table).select(*cols[:-1], F.col("last_load_date").alias("load_date"))
+    TB.replace_table_rows(spark, table, latest_profile_rows(current.unionByName(rows.select(*cols))))
 
 
 def quarantine_set_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,6 +219,12 @@ def single_owner_load(spark: SparkSession, folder: str, owner: int = 4242, day=N
 
 # Oracles: the results stated in SQL over the stored tables.
 
+SCAN_PATH_TABLE_SQL = "SELECT * FROM set_snapshots"
+
+SCAN_CATALOG_TABLE_SQL = "SELECT * FROM theme_snapshots"
+
+WRITE_OVERWRITE_SQL = "SELECT * FROM set_snapshots WHERE load_date = DATE '2025-01-03'"
+
 MERGE_INSERT_ONLY_SQL = """
 WITH t AS (SELECT p.user_id, u.e.set.set_num AS set_num FROM collection_pages p, UNNEST(p.results) AS u(e)
            WHERE p.load_date = DATE '2025-01-02'),

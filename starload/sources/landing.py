@@ -27,19 +27,41 @@ LISTING_SCHEMA = T.StructType(
 )
 
 
-def list_landed_files(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """List the files under a landing root, or only under the ``YYYY/MM/DD`` folders of ``day``.
+def _existing_globs(spark: SparkSession, globs: list[str]) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    keep = []
+    for g in globs:
+        path = jvm.org.apache.hadoop.fs.Path(g)
+        found = path.getFileSystem(conf).globStatus(path)
+        if found is not None and len(found) > 0:
+            keep.append(g)
+    return keep
+
+
+def list_landed_files(spark: SparkSession, root: str, day=None, days=None) -> DataFrame:
+    """List the files under a landing root: everything, only the ``YYYY/MM/DD`` folders of ``day``, or
+    those of several ``days`` (listed through one glob per month, then filtered by path date).
 
     Only file metadata is read (the ``content`` column of ``binaryFile`` is never selected). Spark's
     listing skips names starting with ``_`` or ``.``, so markers and in-flight files never appear.
     """
     base = qualified(spark, root)
-    glob = base if day is None else f"{base}/*/*/{_day_path(day)}"
+    if days is not None:
+        months = sorted({_day_path(d)[:7] for d in days})
+        globs = [f"{base}/*/*/{m}/*" for m in months]
+    elif day is not None:
+        globs = [f"{base}/*/*/{_day_path(day)}"]
+    else:
+        globs = [base]
+    globs = _existing_globs(spark, globs)
+    if not globs:
+        return spark.createDataFrame([], LISTING_SCHEMA)
     try:
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
-            .load(glob)
+            .load(globs)
             .select("path", "length", "modificationTime")
         )
     except AnalysisException as err:
@@ -111,7 +133,7 @@ def file_names(
     )
 
 
-def _selected(manifest: DataFrame, names: DataFrame) -> DataFrame:
+def selected_files(manifest: DataFrame, names: DataFrame) -> DataFrame:
     """Manifest rows at ``<source>/<dataset>/<YYYY>/<MM>/<DD>/<file_name>[/<part>]``, zero-padded, not markers."""
     return manifest.where(
         F.col("padded") & ~F.col("marker") & F.col("load_date").isNotNull() & F.col("depth").isin(6, 7)
@@ -122,7 +144,7 @@ def select_snapshot(listing: DataFrame, day, names: DataFrame | None = None) ->
     """Each dataset's files for one load date, picked through the dated path; zero-byte files stay in."""
     names = file_names(discover_datasets(listing)) if names is None else names
     manifest = landing_manifest(listing).where(F.col("load_date") == F.lit(day).cast("date"))
-    return _selected(manifest, names).select("source", "dataset", "path", "size_bytes")
+    return selected_files(manifest, names).select("source", "dataset", "path", "size_bytes")
 
 
 def check_arrivals(listing: DataFrame, day, expected: DataFrame | Iterable[tuple[str, str]] | None = None,
@@ -170,7 +192,7 @@ def arrival_gaps(listing: DataFrame, start, end) -> DataFrame:
         "dataset",
         F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("load_date"),
     )
-    filled = _selected(landing_manifest(listing), names).select("source", "dataset", "load_date").distinct()
+    filled = selected_files(landing_manifest(listing), names).select("source", "dataset", "load_date").distinct()
     return wanted.join(filled, ["source", "dataset", "load_date"], "left_anti")
 
 
@@ -186,3 +208,28 @@ def landing_dataset_summary(listing: DataFrame) -> DataFrame:
         F.count_if(F.col("size_bytes") == 0).alias("empty_files"),
         F.count_if(F.col("delay_days") >= 1).alias("late_files"),
     )
+
+
+def dataset_dirs(spark: SparkSession, root: str, sources: Iterable[str]) -> list[tuple[str, str]]:
+    """The (source, dataset) directories directly under each source of a landing root.
+
+    One directory listing per source on the driver: the result is metadata, one entry per dataset.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for source in sources:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{source}")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and not name.startswith(("_", ".")):
+                found.append((source, name))
+    return sorted(found)
+
+
+def snapshot_location(root: str, source: str, dataset: str, day, file_name: str) -> str:
+    """``<root>/<source>/<dataset>/<YYYY>/<MM>/<DD>/<file_name>``, zero-padded: a file or a directory of parts."""
+    return f"{root.rstrip('/')}/{source}/{dataset}/{_day_path(day)}/{file_name}"

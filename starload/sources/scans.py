@@ -26,7 +26,7 @@ def with_landing_columns(df: DataFrame, spark: SparkSession, root: str | None) -
     """Add ``load_date`` (from the dated path) and ``file_path`` (relative to ``root``) to scanned rows."""
     full = F.col("_metadata.file_path")
     rel = relative_path(full, qualified(spark, root)) if root else full
-    return df.withColumn("file_path", rel).withColumn("load_date", paths.path_date("file_path"))
+    return df.select(*[F.col(f"`{c}`") for c in df.columns], paths.path_date(rel).alias("load_date"), rel.alias("file_path"))
 
 
 def scan_csv(
