@@ -5,9 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR enviro
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -48,45 +45,3 @@ def odd():
     return os.path.join(data_root(), "odd")
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
-
-
-def rows_of(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-
-
-def duck_rows(sql: str, folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(folder):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
-    out = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(x) for x in r) for r in out), key=_key)
-
-
-def assert_same(df, sql: str, folder: str):
-    got, want = rows_of(df), duck_rows(sql, folder)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    assert got == want
