@@ -213,3 +213,12 @@ j AS (SELECT coalesce(c.id, b.id) AS id, coalesce(c.load_date, b.load_date) AS l
       FROM cur c FULL JOIN bef b ON c.id = b.id AND c.load_date = b.load_date)
 SELECT * FROM j WHERE previous_names IS DISTINCT FROM names
 """
+
+SET_VERSIONS_SQL = """
+WITH n AS (SELECT regexp_replace(set_num, '^\\s+|\\s+$', '', 'g') AS norm FROM set_snapshots),
+v AS (SELECT norm, regexp_extract(norm, '^([A-Z]*)', 1) || CAST(CAST(regexp_extract(norm, '^[A-Z]*([0-9]+)-', 1) AS BIGINT) AS VARCHAR) AS base,
+             CAST(regexp_extract(norm, '-([0-9]+)$', 1) AS INT) AS version
+      FROM n WHERE regexp_full_match(norm, '[A-Z]*[0-9]+-[0-9]+'))
+SELECT base, list_sort(list_distinct(list(version))) AS versions, count(DISTINCT norm) AS set_nums
+FROM v GROUP BY base HAVING count(DISTINCT version) >= 2
+"""

@@ -280,3 +280,27 @@ EXTRACT_NESTED_FIELD_SQL = """
 SELECT p.doc_id, CAST(g.i - 1 AS INT) AS pos, p.results[g.i].set.set_num AS set_num
 FROM collection_pages p, generate_series(1, len(p.results)) AS g(i)
 """
+
+EXPLODE_ARRAY_SQL = """
+SELECT p.doc_id, CAST(g.i - 1 AS INT) AS pos, p.results[g.i] AS element
+FROM collection_pages p, generate_series(1, len(p.results)) AS g(i)
+"""
+
+RETIRED_SETS_STILL_OWNED_SQL = _HELD_SQL + """,
+listed AS (SELECT set_num, max(load_date) AS last_listed FROM set_snapshots GROUP BY set_num)
+SELECT h.set_num, l.last_listed, count(DISTINCT h.user_id) AS owners
+FROM held h JOIN listed l USING (set_num)
+WHERE l.last_listed < (SELECT max(load_date) FROM set_snapshots)
+GROUP BY h.set_num, l.last_listed
+"""
+
+SET_NUMBER_NORMALIZE_SQL = """
+WITH raw AS (SELECT set_num AS raw FROM set_snapshots
+             UNION SELECT u.e.set.set_num FROM collection_pages p, UNNEST(p.results) AS u(e)),
+n AS (SELECT raw, regexp_replace(raw, '^\\s+|\\s+$', '', 'g') AS norm FROM raw WHERE raw IS NOT NULL)
+SELECT raw, norm, regexp_full_match(norm, '[A-Z]*[0-9]+-[0-9]+') AS valid,
+       CASE WHEN regexp_full_match(norm, '[A-Z]*[0-9]+-[0-9]+') THEN regexp_extract(norm, '^([A-Z]*)', 1) END AS prefix,
+       CASE WHEN regexp_full_match(norm, '[A-Z]*[0-9]+-[0-9]+') THEN CAST(regexp_extract(norm, '^[A-Z]*([0-9]+)-', 1) AS BIGINT) END AS number,
+       CASE WHEN regexp_full_match(norm, '[A-Z]*[0-9]+-[0-9]+') THEN CAST(regexp_extract(norm, '-([0-9]+)$', 1) AS INT) END AS version
+FROM n
+"""

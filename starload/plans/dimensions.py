@@ -83,3 +83,6 @@ SELECT p.user_id, e.set.set_num AS set_num, CAST(NULL AS BIGINT) AS Profile_ID,
 FROM collection_pages p, UNNEST(p.results) AS u(e)
 WHERE p.load_date = DATE '2025-01-02'
 """
+
+# The Profile dimension for 2025-01-02.
+PROFILE_DIMENSION_SQL = "SELECT user_id FROM profile_snapshots WHERE load_date = DATE '2025-01-02'"
