@@ -86,6 +86,45 @@ def arrivals_by_day(spark: SparkSession, raw_root: str, days, expected: Iterable
     return {d: sorted(v) for d, v in out.items()}
 
 
+def probe_arrivals(spark: SparkSession, raw_root: str, days, expected: Iterable[tuple[str, str]]) -> dict:
+    """Presence of each expected dataset's snapshot on each day, by probing its dated path directly.
+
+    A snapshot is present when ``<source>/<dataset>/<YYYY>/<MM>/<DD>/<file_name>`` is a file, or a
+    directory holding at least one part file that is not a marker: the same answer as
+    :func:`arrivals`, with one metadata probe per dataset and day instead of a listing of every file.
+    """
+    from starload.functions.paths import INVENTORY_MARKER, INVENTORY_SPLIT
+    from starload.schemas import SOURCE_FORMATS
+
+    def name_of(source: str, dataset: str) -> str:
+        base = (
+            dataset[:INVENTORY_SPLIT].lower() + "_" + dataset[INVENTORY_SPLIT:].lower()
+            if INVENTORY_MARKER in dataset
+            else dataset.lower()
+        )
+        return base + "." + SOURCE_FORMATS.get(source, "")
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out: dict = {}
+    for day in sorted(_as_date(d) for d in days):
+        found = []
+        for source, dataset in sorted(set(expected)):
+            file_name = name_of(source, dataset)
+            path = jvm.org.apache.hadoop.fs.Path(snapshot_location(raw_root, source, dataset, day, file_name))
+            fs = path.getFileSystem(conf)
+            present = False
+            if fs.exists(path):
+                status = fs.getFileStatus(path)
+                present = not status.isDirectory() or any(
+                    not c.isDirectory() and not c.getPath().getName().startswith(("_", "."))
+                    for c in fs.listStatus(path)
+                )
+            found.append(Arrival(source, dataset, file_name, present))
+        out[day] = sorted(found)
+    return out
+
+
 def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 

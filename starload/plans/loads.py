@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.operators import tables as TB
@@ -29,7 +29,7 @@ from starload.plans.dimensions import (
     build_sets_dimension,
     ownership_rows,
 )
-from starload.plans.ingest import MissingInputError, arrivals, arrivals_by_day, curated_path, ingest_datasets
+from starload.plans.ingest import MissingInputError, curated_path, ingest_datasets, probe_arrivals
 from starload.schemas import LOAD_INPUTS, MODELLED, SOURCE_FORMATS
 from starload.sources.landing import dataset_dirs, snapshot_location
 from starload.sources.scans import scan_json
@@ -104,7 +104,7 @@ def full_load(spark: SparkSession, wh: Warehouse, run_date="2025-01-02",
         if spark.catalog.tableExists(wh.table(name)):
             raise TB.TableExistsError(f"table {wh.table(name)} already exists")
     expected = set(dataset_dirs(spark, wh.raw_root, SOURCE_FORMATS)) | set(LOAD_INPUTS)
-    found = arrivals(spark, wh.raw_root, day, expected)
+    found = probe_arrivals(spark, wh.raw_root, [day], expected)[day]
     _require(found, day)
     ingest_datasets(spark, wh.raw_root, wh.curated_root, day, expected, "fail", replace=False, fmt=wh.fmt,
                     found=found, count_rows=False)
@@ -160,7 +160,7 @@ def incremental_load(spark: SparkSession, wh: Warehouse, run_date, calendar_star
     """
     day = _date(run_date)
     if found is None:
-        found = arrivals(spark, wh.raw_root, day, LOAD_INPUTS)
+        found = probe_arrivals(spark, wh.raw_root, [day], LOAD_INPUTS)[day]
     _require(found, day)
     ingest_datasets(spark, wh.raw_root, wh.curated_root, day, LOAD_INPUTS, "fail", replace=True, fmt=wh.fmt,
                     found=found, count_rows=False)
@@ -213,7 +213,7 @@ def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_af
     if stop_after is not None:
         last = min(last, _date(stop_after))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    found = arrivals_by_day(spark, wh.raw_root, days, LOAD_INPUTS)
+    found = probe_arrivals(spark, wh.raw_root, days, LOAD_INPUTS)
     loaded = []
     for day in days:
         missing = [f"{a.source}/{a.dataset}" for a in found[day] if not a.present]
@@ -252,10 +252,15 @@ def apply_days(spark: SparkSession, wh: Warehouse, days, found, calendar_start=D
     el = ownership_rows(pages.select("user_id", "results", "load_date"), keep=("user_id", "load_date"))
 
     fact = spark.table(wh.table("OwnedSets"))
-    firsts = el.where(F.col("set_num").isNotNull()).groupBy(*FACT_KEY).agg(F.min("load_date").alias("load_date"))
-    new_keys = TB.new_rows_for_merge(fact.select(*FACT_KEY), firsts, FACT_KEY, {}).join(firsts, FACT_KEY)
-    inserted = el.join(new_keys, [*FACT_KEY, "load_date"], "left_semi").unionByName(
-        el.where(F.col("set_num").isNull())
+    # One scan of the pages: each key's first day comes from a window over the key (keys spread over
+    # set numbers, so one large collection does not make one large partition).
+    first_day = F.min("load_date").over(Window.partitionBy(*FACT_KEY))
+    candidates = el.withColumn("first_day", first_day).where(
+        F.col("set_num").isNull() | (F.col("load_date") == F.col("first_day"))
+    )
+    existing = fact.select(*FACT_KEY)
+    inserted = candidates.join(
+        existing, [candidates[k] == existing[k] for k in FACT_KEY], "left_anti"
     )
     fresh = inserted.select(
         *FACT_KEY,
