@@ -28,13 +28,17 @@ def _fits(value: F.Column, dtype: T.DataType) -> F.Column:
 
 def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset: str,
                         reference: T.StructType) -> DataFrame:
-    """One row per landed day of ``source/dataset``: columns added, removed and retyped, and ``ok``."""
+    """One row per landed day of ``source/dataset``: columns added, removed and retyped, and ``ok``.
+
+    Only the day's snapshot locations (a file or a folder of parts each) reach the driver.
+    """
     base = qualified(spark, raw_root)
     files = (
         landing_manifest(list_landed_files(spark, raw_root))
         .where((F.col("source") == source) & (F.col("dataset") == dataset) & ~F.col("marker") & F.col("load_date").isNotNull())
+        .select("load_date", F.concat_ws("/", F.slice(F.split("path", "/"), 1, 6)).alias("snapshot"))
         .groupBy("load_date")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        .agg(F.sort_array(F.collect_set("snapshot")).alias("paths"))
         .orderBy("load_date")
         .collect()
     )

@@ -15,15 +15,23 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint setting, set to a fresh local folder if unset."""
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session's checkpoint setting.
+
+    When the session names none (a local session), a fresh local folder is made once per context and
+    registered as its checkpoint directory.
+    """
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="starload-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="starload-")
+            spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
+        root = _LOCAL_ROOTS[key]
+    elif not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
