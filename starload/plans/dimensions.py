@@ -62,11 +62,6 @@ def ownership_fact(spark: SparkSession, folder: str, day="2025-01-02") -> DataFr
     return build_ownership_fact(read_day(spark, folder, "collection_pages", day))
 
 
-def calendar(spark: SparkSession, folder: str | None = None, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """The Date dimension; the data folder is not needed, the range is the input."""
-    return date_dimension(spark, start, end)
-
-
 # The Sets dimension for 2025-01-02, as SQL over the stored snapshots.
 SETS_DIMENSION_SQL = """
 SELECT s.set_num AS SetNumber, s.name AS SetName, s.year AS CreationYear, s.num_parts AS NumberOfParts,
@@ -86,3 +81,27 @@ WHERE p.load_date = DATE '2025-01-02'
 
 # The Profile dimension for 2025-01-02.
 PROFILE_DIMENSION_SQL = "SELECT user_id FROM profile_snapshots WHERE load_date = DATE '2025-01-02'"
+
+
+def calendar_for_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The Date dimension for the days a landing listing covers: from the first of the month before
+    the first landed day to the end of the last landed day's year (2024-12-01 to 2025-12-31 for a
+    January 2025 landing)."""
+    from starload.functions.paths import path_date
+    from starload.sources.tables import read_table
+
+    days = read_table(spark, folder, "landed_files").select(path_date("path").alias("d")).where(F.col("d").isNotNull())
+    bounds = days.agg(
+        F.add_months(F.trunc(F.min("d"), "month"), -1).alias("start"),
+        F.make_date(F.year(F.max("d")), F.lit(12), F.lit(31)).alias("end"),
+    ).first()
+    if bounds["start"] is None:
+        return date_dimension(spark, DEFAULT_END, DEFAULT_START)
+    return date_dimension(spark, bounds["start"], bounds["end"])
+
+
+# The calendar for a landing of January 2025.
+CALENDAR_SQL = """
+SELECT CAST(d AS DATE) AS Date, month(d) AS Month, day(d) AS Day, year(d) AS Year
+FROM generate_series(DATE '2024-12-01', DATE '2025-12-31', INTERVAL 1 DAY) AS g(d)
+"""
