@@ -26,6 +26,35 @@ def _fits(value: F.Column, dtype: T.DataType) -> F.Column:
     return value.try_cast(dtype).isNotNull()
 
 
+def read_header(spark: SparkSession, location: str) -> list[str]:
+    """The column names in the first line of a CSV snapshot (a file, or the first part of a folder).
+
+    One small read through the Hadoop file system on the driver; no Spark job.
+    """
+    import csv
+
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        parts = sorted(
+            (s.getPath() for s in fs.listStatus(path)
+             if not s.isDirectory() and not s.getPath().getName().startswith(("_", "."))),
+            key=lambda p: p.getName(),
+        )
+        if not parts:
+            return []
+        path = parts[0]
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    try:
+        line = reader.readLine()
+    finally:
+        reader.close()
+    if line is None:
+        return []
+    return next(csv.reader([line.lstrip("\ufeff")], doublequote=True))
+
+
 def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset: str,
                         reference: T.StructType) -> DataFrame:
     """One row per landed day of ``source/dataset``: columns added, removed and retyped, and ``ok``.
@@ -47,14 +76,16 @@ def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset
     headers, probes = {}, []
     for row in files:
         paths = [f"{base}/{p}" for p in row["paths"]]
-        day_df = spark.read.option("header", "true").option("escape", '"').csv(paths)
-        headers[row["load_date"]] = day_df.columns
-        shared = [c for c in day_df.columns if c in ref_types]
+        header = read_header(spark, paths[0])
+        headers[row["load_date"]] = header
+        as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
+        day_df = spark.read.schema(as_text).option("header", "true").option("escape", '"').csv(paths)
+        shared = [c for c in header if c in ref_types]
         bad = [
             F.count_if(F.col(f"`{c}`").isNotNull() & ~_fits(F.col(f"`{c}`"), ref_types[c])).alias(c)
             for c in shared
         ]
-        stack = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("bad")) for c in shared])
+        stack = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("bad")) for c in shared])
         probes.append(
             day_df.agg(*bad).select(F.lit(row["load_date"]).alias("load_date"), F.explode(stack).alias("p"))
         )

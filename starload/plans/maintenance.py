@@ -278,3 +278,27 @@ r AS (
   FROM j)
 SELECT *, len(reasons) = 0 AS valid FROM r
 """
+
+UPDATE_FROM_SCALAR_SQL = """
+WITH t AS (SELECT p.user_id, u.e.set.set_num AS set_num FROM collection_pages p, UNNEST(p.results) AS u(e)
+           WHERE p.load_date = DATE '2025-01-02' AND p.user_id = 4242),
+c AS (SELECT count(*) AS n FROM profile_snapshots WHERE load_date = DATE '2025-01-03' AND user_id = 4242)
+SELECT user_id, set_num, CASE WHEN (SELECT n FROM c) = 1 THEN CAST(4242 AS BIGINT) END,
+       CAST(NULL AS DATE), CAST(NULL AS DECIMAL(10,2))
+FROM t
+"""
+
+SINGLE_OWNER_LOAD_SQL = """
+WITH old AS (SELECT u.e.set.set_num AS set_num FROM collection_pages p, UNNEST(p.results) AS u(e)
+             WHERE p.load_date = DATE '2025-01-02' AND p.user_id = 4242),
+src AS (SELECT u.e.set.set_num AS set_num FROM collection_pages p, UNNEST(p.results) AS u(e)
+        WHERE p.load_date = DATE '2025-01-03' AND p.user_id = 4242),
+f AS (SELECT set_num, CAST(NULL AS DATE) AS d, CAST(NULL AS DECIMAL(10,2)) AS price FROM old
+      UNION ALL
+      SELECT set_num, DATE '2025-01-03', CAST(0 AS DECIMAL(10,2)) FROM src s
+      WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.set_num = s.set_num))
+SELECT set_num,
+       (SELECT user_id FROM profile_snapshots WHERE load_date = DATE '2025-01-03' AND user_id = 4242) AS Profile_ID,
+       d, price
+FROM f
+"""
