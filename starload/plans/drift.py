@@ -1,7 +1,7 @@
 """Schema drift of landed CSV snapshots against the curated schema, checked before an overwrite.
 
-Per landed day, the header of the day's files is compared with the reference columns (names added or
-removed), and the values of the shared columns are tested against the reference types (a column is
+Per landed day, the header of the day's files is compared with the expected columns (names added or
+removed), and the values of the shared columns are tested against the expected types (a column is
 *retyped* when some non-empty value no longer casts). The value test is one Spark job over all days.
 """
 
@@ -56,7 +56,7 @@ def read_header(spark: SparkSession, location: str) -> list[str]:
 
 
 def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset: str,
-                        reference: T.StructType) -> DataFrame:
+                        expected: T.StructType) -> DataFrame:
     """One row per landed day of ``source/dataset``: columns added, removed and retyped, and ``ok``.
 
     Only the day's snapshot locations (a file or a folder of parts each) reach the driver.
@@ -71,8 +71,8 @@ def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset
         .orderBy("load_date")
         .collect()
     )
-    ref_names = [f.name for f in reference.fields]
-    ref_types = {f.name: f.dataType for f in reference.fields}
+    ref_names = [f.name for f in expected.fields]
+    ref_types = {f.name: f.dataType for f in expected.fields}
     headers, probes = {}, []
     for row in files:
         paths = [f"{base}/{p}" for p in row["paths"]]
