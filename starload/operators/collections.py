@@ -26,13 +26,20 @@ def elements(pages: DataFrame, keep=("doc_id", "user_id", "load_date")) -> DataF
     return explode_array(pages, "results", keep=list(keep), element="element", position="pos")
 
 
+def set_numbers(pages: DataFrame, keep=("user_id", "load_date"), position: str | None = None) -> DataFrame:
+    """One row per results element with its nested set number (null for a null element or set).
+
+    ``results.set.set_num`` is read as an array straight from the scan, so no other nested field is read.
+    """
+    arr = F.col("results.set.set_num")
+    if position:
+        return pages.select(*keep, F.posexplode(arr).alias(position, "set_num"))
+    return pages.select(*keep, F.explode(arr).alias("set_num"))
+
+
 def owned_pairs(pages: DataFrame) -> DataFrame:
     """(user_id, load_date, set_num) of every element with a non-null set number, copies included."""
-    return (
-        explode_array(pages, "results", keep=["user_id", "load_date"], element="e", position=None)
-        .select("user_id", "load_date", F.col("e.set.set_num").alias("set_num"))
-        .where(F.col("set_num").isNotNull())
-    )
+    return set_numbers(pages).where(F.col("set_num").isNotNull())
 
 
 def _kept_order() -> Column:
@@ -97,23 +104,32 @@ def latest_fetch_pages(pages: DataFrame, as_of) -> DataFrame:
     return kept_copies(day_pages)
 
 
+# Element fields the collection reports use, taken from the results array as parallel arrays right at
+# the scan, so the Parquet reader skips every other nested field (names, image links, timestamps).
+ELEMENT_FIELDS = {
+    "set_num": "results.set.set_num",
+    "list_id": "results.list_id",
+    "quantity": "results.quantity",
+    "theme_id": "results.set.theme_id",
+    "num_parts": "results.set.num_parts",
+}
+
+
 def latest_collection_snapshot(pages: DataFrame, as_of) -> DataFrame:
     """One row per element of each user's current collection, null elements included.
 
     Besides the listed columns the rows carry the element's own ``theme_id`` and ``num_parts``.
     """
-    ex = elements(latest_fetch_pages(pages, as_of), keep=("user_id", "load_date", "doc_id"))
-    e = F.col("element")
+    slim = pages.select(
+        "doc_id", "user_id", "list_id", "load_date", "page", "fetched_at",
+        *[F.col(path).alias(f"__{name}") for name, path in ELEMENT_FIELDS.items()],
+    )
+    current = latest_fetch_pages(slim, as_of)
+    zipped = F.arrays_zip(*[F.col(f"__{name}") for name in ELEMENT_FIELDS])
+    ex = current.select("user_id", "load_date", "doc_id", F.posexplode(zipped).alias("pos", "e"))
     return ex.select(
-        "user_id",
-        "load_date",
-        "doc_id",
-        "pos",
-        e["set"]["set_num"].alias("set_num"),
-        e["list_id"].alias("list_id"),
-        e["quantity"].alias("quantity"),
-        e["set"]["theme_id"].alias("theme_id"),
-        e["set"]["num_parts"].alias("num_parts"),
+        "user_id", "load_date", "doc_id", "pos",
+        *[F.col("e").getField(f"__{name}").alias(name) for name in ELEMENT_FIELDS],
     )
 
 

@@ -30,9 +30,7 @@ def explode_array(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_nested_field(spark: SparkSession, folder: str) -> DataFrame:
     """The nested set number of every results element."""
-    return C.elements(_pages(spark, folder), keep=("doc_id",)).select(
-        "doc_id", "pos", F.col("element.set.set_num").alias("set_num")
-    )
+    return C.set_numbers(_pages(spark, folder), keep=("doc_id",), position="pos")
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +116,7 @@ def set_number_normalize(spark: SparkSession, folder: str) -> DataFrame:
     from starload.operators.catalogue import normalize_set_numbers
 
     raw = read_table(spark, folder, "set_snapshots").select(F.col("set_num").alias("raw")).unionByName(
-        C.elements(_pages(spark, folder), keep=()).select(F.col("element.set.set_num").alias("raw"))
+        C.set_numbers(_pages(spark, folder), keep=()).select(F.col("set_num").alias("raw"))
     )
     return normalize_set_numbers(raw)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.calendar import DEFAULT_END, DEFAULT_START, date_dimension
-from starload.operators.reshape import explode_array, lookup_left_join, project_columns, rename_columns
+from starload.operators.reshape import lookup_left_join, project_columns, rename_columns
 from starload.sources.tables import read_day
 
 # Catalogue column -> Sets dimension column.
@@ -35,9 +35,12 @@ def build_profile_dimension(profiles: DataFrame) -> DataFrame:
 
 
 def ownership_rows(pages: DataFrame, keep=("user_id",)) -> DataFrame:
-    """One (user_id, set_num) per element of every page's results; a null element or set gives a null set_num."""
-    flat = explode_array(pages, "results", keep=list(keep), element="e", position=None)
-    return flat.select(*keep, F.col("e.set.set_num").alias("set_num"))
+    """One (user_id, set_num) per element of every page's results; a null element or set gives a null set_num.
+
+    The set numbers are read as the array ``results.set.set_num``, so the scan skips every other
+    nested field of the elements.
+    """
+    return pages.select(*keep, F.explode(F.col("results.set.set_num")).alias("set_num"))
 
 
 def build_ownership_fact(pages: DataFrame) -> DataFrame:

@@ -37,10 +37,8 @@ _SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 def listed_elements(pages: DataFrame) -> DataFrame:
     """(user_id, set_num, load_date, fetched_at, doc_id) of every element with a non-null set number."""
-    el = pages.select("user_id", "load_date", "fetched_at", "doc_id", F.explode("results").alias("e"))
-    return el.select(
-        "user_id", F.col("e.set.set_num").alias("set_num"), "load_date", "fetched_at", "doc_id"
-    ).where(F.col("set_num").isNotNull())
+    el = pages.select("user_id", "load_date", "fetched_at", "doc_id", F.explode("results.set.set_num").alias("set_num"))
+    return el.select("user_id", "set_num", "load_date", "fetched_at", "doc_id").where(F.col("set_num").isNotNull())
 
 
 def first_listings(elements: DataFrame) -> DataFrame:
