@@ -26,3 +26,14 @@ def test_no_python_in_core_reports(spark, small):
     for df in [dim.item_dimension(spark, small), col.collection_by_theme(spark, small), col.first_seen_owned(spark, small)]:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_small_lookup_is_broadcast_by_size(spark, small):
+    plan = _plan(dim.item_dimension(spark, small, "2025-01-02"))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_current_collection_reads_only_used_element_fields(spark, small):
+    plan = _plan(col.collection_by_theme(spark, small))
+    schemas = [line for line in plan.split("\n") if "results" in line and "ReadSchema" in line]
+    assert schemas and all("include_spares" not in s and "set_img_url" not in s for s in schemas)
