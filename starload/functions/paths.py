@@ -37,23 +37,28 @@ def segment(path: str | Column, i: int) -> Column:
     return F.get(segments(path), i)
 
 
+# Segments 3 to 5 of a landing path: a four-digit year, then month and day with one or two digits.
+_DATED = r"^[^/]*/[^/]*/([0-9]{4}/[0-9]{1,2}/[0-9]{1,2})(?:/|$)"
+# Month and day segments of exactly two digits.
+_PADDED = r"^[^/]*/[^/]*/[^/]*/[0-9]{2}/[0-9]{2}(?:/|$)"
+# A last segment starting with an underscore or a dot.
+_MARKER = r"(?:^|/)[_.][^/]*$"
+
+
 def path_date(path: str | Column) -> Column:
     """The date of segments 3 to 5 read as year, month, day, padded or not; null when not a valid date."""
-    y, m, d = segment(path, 2), segment(path, 3), segment(path, 4)
-    ok = y.rlike("^[0-9]{4}$") & m.rlike("^[0-9]{1,2}$") & d.rlike("^[0-9]{1,2}$")
-    text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    ymd = F.regexp_extract(_col(path), _DATED, 1)
+    return F.when(ymd != "", F.try_to_date(ymd, "yyyy/M/d"))
 
 
 def is_padded(path: str | Column) -> Column:
     """True when the month and day segments have two digits each."""
-    return segment(path, 3).rlike("^[0-9]{2}$") & segment(path, 4).rlike("^[0-9]{2}$")
+    return _col(path).rlike(_PADDED)
 
 
 def is_marker(path: str | Column) -> Column:
     """True when the last segment starts with ``_`` or ``.`` (``_SUCCESS``, ``.tmp`` files in flight)."""
-    last = F.element_at(segments(path), -1)
-    return last.startswith("_") | last.startswith(".")
+    return _col(path).rlike(_MARKER)
 
 
 def dated_prefix(day) -> Column:
