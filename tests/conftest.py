@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="starload-tests-"))
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="starload-tests-catalog-"))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
