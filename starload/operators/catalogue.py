@@ -223,3 +223,16 @@ def set_versions(sets: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("version")).alias("versions"), F.countDistinct("norm").alias("set_nums"))
         .where(F.size("versions") >= 2)
     )
+
+
+def set_lifecycle(sets: DataFrame) -> DataFrame:
+    """Per set number over all snapshots: first and last day listed, days listed, distinct attribute
+    tuples seen, and whether the latest snapshot still lists it."""
+    latest = sets.agg(F.max("load_date")).scalar()
+    return sets.groupBy("set_num").agg(
+        F.min("load_date").alias("first_listed"),
+        F.max("load_date").alias("last_listed"),
+        F.countDistinct("load_date").alias("days_listed"),
+        F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"),
+        (F.max("load_date") == latest).alias("still_listed"),
+    )

@@ -94,6 +94,10 @@ def set_versions(spark: SparkSession, folder: str) -> DataFrame:
     return K.set_versions(_sets(spark, folder))
 
 
+def set_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    return K.set_lifecycle(_sets(spark, folder))
+
+
 def theme_ancestry(spark: SparkSession, folder: str, day=LAST_DAY) -> DataFrame:
     return TH.theme_ancestry(read_day(spark, folder, "theme_snapshots", day))
 
@@ -222,3 +226,10 @@ v AS (SELECT norm, regexp_extract(norm, '^([A-Z]*)', 1) || CAST(CAST(regexp_extr
 SELECT base, list_sort(list_distinct(list(version))) AS versions, count(DISTINCT norm) AS set_nums
 FROM v GROUP BY base HAVING count(DISTINCT version) >= 2
 """
+
+SET_LIFECYCLE_SQL = """
+SELECT set_num, min(load_date) AS first_listed, max(load_date) AS last_listed, count(DISTINCT load_date) AS days_listed,
+       count(DISTINCT (name, year, theme_id, num_parts, img_url)) AS versions,
+       max(load_date) = (SELECT max(load_date) FROM set_snapshots) AS still_listed
+FROM set_snapshots GROUP BY set_num
+"""
