@@ -252,3 +252,40 @@ def test_duplicate_theme_id_multiplies_rows(spark):
     themes = spark.createDataFrame([(1, "Keep"), (1, "Castle")], "id int, name string")
     out = build_sets_dimension(sets, themes)
     assert sorted(r.Theme for r in out.collect()) == ["Castle", "Keep"]
+
+
+def test_drifted_csv_fails_the_daily_load_and_keeps_the_warehouse(spark, tmp_path):
+    landing = Landing(tmp_path / "raw")
+    golden(landing)
+    landing.write("Catalog", "Sets", D2, "sets.csv",
+                  "set_num,name,year,theme_id,num_parts,img_url,last_modified_dt,set_url\n"
+                  "A-1,Tower,2020,1,10,img/A-1.jpg,,http://example.invalid/a\n")
+    wh = warehouse(spark, tmp_path, landing.root)
+    loads.full_load(spark, wh, D1)
+    locations = {t: TB.table_location(spark, wh.table(t)) for t in loads.TABLES}
+    before = rows_of(spark.table(wh.table("OwnedSets")))
+    with pytest.raises(Exception):
+        loads.incremental_load(spark, wh, D2)
+    assert {t: TB.table_location(spark, wh.table(t)) for t in loads.TABLES} == locations
+    assert rows_of(spark.table(wh.table("OwnedSets"))) == before
+
+
+def test_two_profiles_stop_the_single_owner_load_before_writing(spark, tmp_path):
+    from starload.plans import maintenance as mnt
+
+    folder = tmp_path / "tables"
+    pages = spark.createDataFrame(
+        [(1, 4242, None, D1, 1, dt.datetime(2025, 1, 2, 1), 1, None, [{"set": {"set_num": "A-1"}}], "x"),
+         (2, 4242, None, D2, 1, dt.datetime(2025, 1, 3, 1), 1, None, [{"set": {"set_num": "B-1"}}], "y")],
+        "doc_id bigint, user_id bigint, list_id int, load_date date, page int, fetched_at timestamp, count int, "
+        "next string, results array<struct<set:struct<set_num:string>>>, file_path string",
+    )
+    pages.write.parquet(str(folder / "collection_pages.parquet"))
+    twice = spark.createDataFrame([(4242, "u", None, None, D2, "p"), (4242, "u", None, None, D2, "p")],
+                                  "user_id bigint, username string, location string, last_activity timestamp, "
+                                  "load_date date, file_path string")
+    twice.write.parquet(str(folder / "profile_snapshots.parquet"))
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    with pytest.raises(TB.ScalarTooManyRowsError):
+        mnt.single_owner_load(spark, str(folder))
+    assert {d.name for d in spark.catalog.listDatabases()} == databases
