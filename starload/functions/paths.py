@@ -92,3 +92,15 @@ def derive_file_name(
     for (o_src, o_ds), o_name in (overrides or {}).items():
         name = F.when((src == o_src) & (ds == o_ds), F.lit(o_name)).otherwise(name)
     return name
+
+
+def file_name_for(source: str, dataset: str, formats: Mapping[str, str] = SOURCE_FORMATS,
+                  overrides: Mapping[tuple[str, str], str] | None = None) -> str:
+    """:func:`derive_file_name` for one (source, dataset) on the driver, to name a path to probe."""
+    if overrides and (source, dataset) in overrides:
+        return overrides[(source, dataset)]
+    if INVENTORY_MARKER in dataset:
+        base = dataset[:INVENTORY_SPLIT].lower() + "_" + dataset[INVENTORY_SPLIT:].lower()
+    else:
+        base = dataset.lower()
+    return base + "." + formats.get(source, "")

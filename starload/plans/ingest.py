@@ -13,19 +13,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starload.operators.tables import write_create_only, write_overwrite
+from starload.functions.paths import file_name_for
 from starload.schemas import MODELLED, SOURCE_FORMATS
-from starload.sources.landing import (
-    check_arrivals,
-    dataset_dirs,
-    file_names,
-    landing_manifest,
-    list_landed_files,
-    selected_files,
-    snapshot_location,
-)
+from starload.sources.landing import dataset_dirs, snapshot_location
 from starload.sources.scans import scan_csv, scan_json
 
 ON_MISSING = ("fail", "skip", "stop")
@@ -51,66 +43,21 @@ class Arrival:
     present: bool
 
 
-def arrivals(spark: SparkSession, raw_root: str, day, expected: Iterable[tuple[str, str]]) -> list[Arrival]:
-    """Which expected datasets have their file under the zero-padded path of ``day``.
-
-    Only the day's folders are listed; the answer is one small row per dataset, collected as metadata.
-    """
-    expected = sorted(set(expected))
-    if not expected:
-        return []
-    listing = list_landed_files(spark, raw_root, day)
-    wanted = spark.createDataFrame(expected, "source string, dataset string")
-    names = file_names(wanted)
-    status = check_arrivals(listing, day, wanted, names).join(names, ["source", "dataset"])
-    return sorted(Arrival(r["source"], r["dataset"], r["file_name"], r["present"]) for r in status.collect())
-
-
-def arrivals_by_day(spark: SparkSession, raw_root: str, days, expected: Iterable[tuple[str, str]]) -> dict:
-    """:func:`arrivals` for many days from one listing of their months: day -> list of Arrival."""
-    days = sorted(_as_date(d) for d in days)
-    expected = sorted(set(expected))
-    out: dict = {d: [] for d in days}
-    if not days or not expected:
-        return out
-    listing = list_landed_files(spark, raw_root, days=days)
-    wanted = spark.createDataFrame(expected, "source string, dataset string")
-    names = file_names(wanted)
-    grid = wanted.select("source", "dataset", F.explode(F.array(*[F.lit(d) for d in days])).alias("load_date"))
-    present = selected_files(landing_manifest(listing), names).select("source", "dataset", "load_date").distinct()
-    status = grid.join(present.withColumn("present", F.lit(True)), ["source", "dataset", "load_date"], "left").join(
-        names, ["source", "dataset"]
-    )
-    for r in status.collect():
-        out[r["load_date"]].append(Arrival(r["source"], r["dataset"], r["file_name"], bool(r["present"])))
-    return {d: sorted(v) for d, v in out.items()}
-
-
 def probe_arrivals(spark: SparkSession, raw_root: str, days, expected: Iterable[tuple[str, str]]) -> dict:
     """Presence of each expected dataset's snapshot on each day, by probing its dated path directly.
 
     A snapshot is present when ``<source>/<dataset>/<YYYY>/<MM>/<DD>/<file_name>`` is a file, or a
     directory holding at least one part file that is not a marker: the same answer as
-    :func:`arrivals`, with one metadata probe per dataset and day instead of a listing of every file.
+    :func:`starload.sources.landing.check_arrivals` gives over a listing, with one metadata probe per
+    dataset and day instead of a listing of every file.
     """
-    from starload.functions.paths import INVENTORY_MARKER, INVENTORY_SPLIT
-    from starload.schemas import SOURCE_FORMATS
-
-    def name_of(source: str, dataset: str) -> str:
-        base = (
-            dataset[:INVENTORY_SPLIT].lower() + "_" + dataset[INVENTORY_SPLIT:].lower()
-            if INVENTORY_MARKER in dataset
-            else dataset.lower()
-        )
-        return base + "." + SOURCE_FORMATS.get(source, "")
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     out: dict = {}
     for day in sorted(_as_date(d) for d in days):
         found = []
         for source, dataset in sorted(set(expected)):
-            file_name = name_of(source, dataset)
+            file_name = file_name_for(source, dataset)
             path = jvm.org.apache.hadoop.fs.Path(snapshot_location(raw_root, source, dataset, day, file_name))
             fs = path.getFileSystem(conf)
             present = False
@@ -187,7 +134,7 @@ def ingest_datasets(
     schema check (a daily load). ``found`` passes arrivals already checked by the caller.
     """
     if found is None:
-        found = arrivals(spark, raw_root, day, expected)
+        found = probe_arrivals(spark, raw_root, [day], expected)[_as_date(day)]
     plan = decide(found, on_missing)
     if on_missing == "fail" and any(v == "missing" for v in plan.values()):
         return [DatasetStatus(a.source, a.dataset, plan[(a.source, a.dataset)]) for a in found]

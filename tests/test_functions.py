@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.functions import setnum
 from starload.functions.dates import utc_date
-from starload.functions.paths import derive_file_name, is_marker, is_padded, path_date, split_first
+from starload.functions.paths import derive_file_name, file_name_for, is_marker, is_padded, path_date, split_first
 
 
 def test_file_names_follow_the_naming_rule(spark):
@@ -19,6 +19,7 @@ def test_file_names_follow_the_naming_rule(spark):
     got = [r[0] for r in df.select(derive_file_name("source", "dataset")).collect()]
     assert got == ["sets.csv", "inventory_parts.csv", "inventories.csv", "partcategories.csv", "inventory_.csv",
                    "myinvento_ry.csv", "inventoryparts.csv", "sets.json", "profile.json"]
+    assert [file_name_for(s, d) for s, d in names] == got
 
 
 def test_file_name_override(spark):
