@@ -14,6 +14,7 @@ import re
 import time
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,6 +164,19 @@ def scd1_refresh(spark: SparkSession, table: str, df: DataFrame, fmt: str = "par
     return replace_table_rows(spark, table, df, fmt)
 
 
+def matching_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target's keys that also occur in ``source``.
+
+    The semi join against the source's distinct non-null keys lets Spark broadcast them when they are
+    small (a day against a long history), so the target's keys are filtered where they are read
+    instead of being shuffled; otherwise both sides are shuffled as before.
+    """
+    wanted = source.select(*keys).where(
+        reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    ).distinct()
+    return target.select(*keys).join(wanted, list(keys), "left_semi")
+
+
 def new_rows_for_merge(
     target: DataFrame,
     source: DataFrame,
@@ -170,9 +184,10 @@ def new_rows_for_merge(
     defaults: Mapping[str, Column],
 ) -> DataFrame:
     """Source rows whose key matches no target row (plain ``=``: a null key never matches), shaped as
-    the target with ``defaults`` for columns the source lacks. Only the target's key columns are read.
+    the target with ``defaults`` for columns the source lacks. Only the target's key columns are read,
+    and only those the source touches take part in the anti join.
     """
-    existing = target.select(*keys)
+    existing = matching_keys(target, source, keys)
     fresh = source.join(existing, [source[k] == existing[k] for k in keys], "left_anti")
     cols = []
     for f in target.schema.fields:

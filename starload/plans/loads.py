@@ -258,7 +258,7 @@ def apply_days(spark: SparkSession, wh: Warehouse, days, found, calendar_start=D
     candidates = el.withColumn("first_day", first_day).where(
         F.col("set_num").isNull() | (F.col("load_date") == F.col("first_day"))
     )
-    existing = fact.select(*FACT_KEY)
+    existing = TB.matching_keys(fact, candidates, FACT_KEY)
     inserted = candidates.join(
         existing, [candidates[k] == existing[k] for k in FACT_KEY], "left_anti"
     )
