@@ -4,8 +4,9 @@ Pages arrive in fetch order; a pair is dated by the earliest page listing it (fe
 Two ways to keep each pair once:
 
 * ``table`` (default): each micro-batch keeps its pairs' earliest listing with a JVM aggregate, drops
-  pairs the fact already holds (an anti join reading only the fact's key columns) and appends the
-  rest. A replayed batch finds its pairs present and appends nothing. Each batch reads the fact's keys.
+  pairs the fact already holds (an anti join on the fact's key columns, filtered first by the batch's
+  keys so the fact is not shuffled) and appends the rest. A replayed batch finds its pairs present and
+  appends nothing. Each batch still scans the fact's key columns.
 * ``state``: a stateful operator (``applyInPandasWithState``) keyed by the pair remembers written
   pairs in the state store, so a batch touches only its own keys however large the fact grows; the
   file sink and the state are checkpointed together. It pays a Python call per key.
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from starload.operators.tables import matching_keys
 from starload.schemas import OWNED_SETS_FACT
 from starload.workspace import path_exists
 
@@ -87,7 +89,8 @@ def append_new_pairs(spark: SparkSession, fact_path: str, batch: DataFrame, fmt:
     """Append the batch's pairs that the fact does not hold yet."""
     firsts = earliest_in_batch(batch)
     if path_exists(spark, fact_path):
-        existing = spark.read.format(fmt).load(fact_path).select("user_id", "set_num")
+        fact = spark.read.format(fmt).load(fact_path)
+        existing = matching_keys(fact, firsts, ["user_id", "set_num"])
         firsts = firsts.join(existing, ["user_id", "set_num"], "left_anti")
     as_fact(firsts).write.format(fmt).mode("append").save(fact_path)
 
