@@ -14,7 +14,6 @@ from starload.operators.catalogue import validate_set_rows
 from starload.plans.dimensions import (
     FACT_NULL_COLUMNS,
     build_ownership_fact,
-    build_sets_dimension,
     item_dimension,
     ownership_rows,
 )
