@@ -258,7 +258,9 @@ def apply_days(spark: SparkSession, wh: Warehouse, days, found, calendar_start=D
     candidates = el.withColumn("first_day", first_day).where(
         F.col("set_num").isNull() | (F.col("load_date") == F.col("first_day"))
     )
-    existing = TB.matching_keys(fact, candidates, FACT_KEY)
+    # The candidates come from one scan of many days; they are used once, so the anti join reads the
+    # fact's key columns directly rather than filtering them by the candidates first.
+    existing = fact.select(*FACT_KEY)
     inserted = candidates.join(
         existing, [candidates[k] == existing[k] for k in FACT_KEY], "left_anti"
     )

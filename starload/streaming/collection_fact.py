@@ -86,12 +86,17 @@ def earliest_in_batch(pages: DataFrame) -> DataFrame:
 
 def append_new_pairs(spark: SparkSession, fact_path: str, batch: DataFrame, fmt: str = "parquet") -> None:
     """Append the batch's pairs that the fact does not hold yet."""
-    firsts = earliest_in_batch(batch)
-    if path_exists(spark, fact_path):
-        fact = spark.read.format(fmt).load(fact_path)
-        existing = matching_keys(fact, firsts, ["user_id", "set_num"])
-        firsts = firsts.join(existing, ["user_id", "set_num"], "left_anti")
-    as_fact(firsts).write.format(fmt).mode("append").save(fact_path)
+    # The batch's pairs are used twice (to filter the fact's keys and in the anti join): keep them.
+    firsts = earliest_in_batch(batch).persist()
+    try:
+        fresh = firsts
+        if path_exists(spark, fact_path):
+            fact = spark.read.format(fmt).load(fact_path)
+            existing = matching_keys(fact, firsts, ["user_id", "set_num"])
+            fresh = firsts.join(existing, ["user_id", "set_num"], "left_anti")
+        as_fact(fresh).write.format(fmt).mode("append").save(fact_path)
+    finally:
+        firsts.unpersist()
 
 
 def start_collection_fact(pages_stream: DataFrame, checkpoint: str, fact_path: str,
