@@ -59,3 +59,42 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == dt.date(2025, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _python_path_date(path):
+    parts = path.split("/")
+    if len(parts) < 5:
+        return None
+    y, m, d = parts[2], parts[3], parts[4]
+    if not (len(y) == 4 and y.isascii() and y.isdigit() and 1 <= len(m) <= 2 and m.isascii() and m.isdigit()
+            and 1 <= len(d) <= 2 and d.isascii() and d.isdigit()):
+        return None
+    try:
+        return dt.date(int(y), int(m), int(d))
+    except ValueError:
+        return None
+
+
+def test_column_rules_match_plain_python_on_random_input(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    seg = st.text(alphabet="ab9_./-", min_size=0, max_size=4)
+    num = st.integers(min_value=0, max_value=2099).map(str)
+    paths = st.builds(lambda s, y, m, d, f: "/".join([s, "Sets", y, m, d, f]),
+                      seg, st.one_of(num, seg), st.one_of(st.integers(0, 13).map(str), st.just("07")),
+                      st.one_of(st.integers(0, 32).map(str), st.just("31")), seg)
+    names = st.text(alphabet="InventoryPartsABC", min_size=1, max_size=20)
+    found = []
+
+    @settings(max_examples=1, deadline=None)
+    @given(st.lists(paths, min_size=50, max_size=50), st.lists(names, min_size=50, max_size=50))
+    def collect(ps, ns):
+        found.append((ps, ns))
+
+    collect()
+    ps, ns = found[0]
+    df = spark.createDataFrame([(p, n) for p, n in zip(ps, ns)], "path string, dataset string")
+    rows = df.select(path_date("path"), derive_file_name(F.lit("Catalog"), "dataset")).collect()
+    assert [r[0] for r in rows] == [_python_path_date(p) for p in ps]
+    assert [r[1] for r in rows] == [file_name_for("Catalog", n) for n in ns]

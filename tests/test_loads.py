@@ -289,3 +289,12 @@ def test_two_profiles_stop_the_single_owner_load_before_writing(spark, tmp_path)
     with pytest.raises(TB.ScalarTooManyRowsError):
         mnt.single_owner_load(spark, str(folder))
     assert {d.name for d in spark.catalog.listDatabases()} == databases
+
+
+def test_lookup_on_unique_keys_keeps_the_row_count(spark, odd):
+    from starload.sources.tables import read_day
+
+    day = "2025-01-25"
+    unique_themes = read_day(spark, odd, "theme_snapshots", day).dropDuplicates(["id"])
+    sets = read_day(spark, odd, "set_snapshots", day)
+    assert build_sets_dimension(sets, unique_themes).count() == sets.count()
