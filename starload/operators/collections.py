@@ -274,8 +274,12 @@ def set_owner_counts_daily(pages: DataFrame) -> DataFrame:
     return owners.join(fetched, "load_date").select("load_date", "set_num", "owners", "fetched_users")
 
 
-def approx_distinct_owners(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per set number, an HyperLogLog++ estimate of the distinct users that ever listed it."""
+def approx_distinct_owners(pages: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Per set number, an HyperLogLog++ estimate of the distinct users that ever listed it.
+
+    At ``rsd`` 0.02 each group's sketch holds 4,096 registers (about 3 KB), so the aggregation buffer
+    stays small per set number; 95% of estimates fall within about 4% of the exact count.
+    """
     return (
         owned_pairs(pages)
         .groupBy("set_num")
