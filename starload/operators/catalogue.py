@@ -184,8 +184,12 @@ def rank_sets_in_theme(sets_day: DataFrame, top: int = 3) -> DataFrame:
     return triples.join(ranked, ["theme_id", "num_parts"]).select("theme_id", "set_num", "num_parts", "rank")
 
 
-def approx_part_count_quantiles(sets_day: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per theme, approximate median, 90th and 99th percentile of part counts over distinct sets."""
+def approx_part_count_quantiles(sets_day: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per theme, approximate median, 90th and 99th percentile of part counts over distinct sets.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1% of each theme's count, well inside 1%, with a
+    summary of about a thousand entries per theme.
+    """
     values = sets_day.where(F.col("num_parts") >= 0).select("theme_id", "set_num", "num_parts").distinct()
     q = F.percentile_approx("num_parts", [0.5, 0.9, 0.99], accuracy)
     return values.groupBy("theme_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
