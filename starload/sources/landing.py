@@ -76,12 +76,21 @@ def list_landed_files(spark: SparkSession, root: str, day=None, days=None) -> Da
 
 
 def relative_path(full: F.Column, base_uri: str) -> F.Column:
-    """``full`` with the landing root's URI and the following slash removed."""
-    prefix = base_uri.rstrip("/") + "/"
-    alt = prefix.replace("file:/", "file:///", 1) if prefix.startswith("file:/") and not prefix.startswith("file:///") else prefix
-    return F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).when(
-        full.startswith(alt), F.substring(full, len(alt) + 1, 1 << 30)
-    ).otherwise(full)
+    """``full`` with the landing root and the following slash removed.
+
+    File metadata may spell a local root as ``file:/x`` or ``file:///x``; both forms are accepted.
+    """
+    root = base_uri.rstrip("/")
+    forms = {root}
+    if root.startswith("file:///"):
+        forms.add("file:" + root[len("file://"):])
+    elif root.startswith("file:/"):
+        forms.add("file://" + root[len("file:"):])
+    out = full
+    for form in sorted(forms, key=len, reverse=True):
+        prefix = form + "/"
+        out = F.when(full.startswith(prefix), F.substring(full, len(prefix) + 1, 1 << 30)).otherwise(out)
+    return out
 
 
 def _day_path(day) -> str:
