@@ -152,13 +152,14 @@ def update_from_scalar(spark: SparkSession, folder: str, owner: int = 4242, day=
 
 
 def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIRST_DAY,
-                   one_day_at_a_time: bool = False) -> DataFrame:
-    """A profile dimension kept by upsert over the days ``start`` to ``day``: matched users updated,
-    new users inserted, users absent from a day kept.
-
-    Merging a backlog of days in one step gives the same rows as merging them one by one in date order,
-    because a user's latest day always wins; the backlog is therefore merged with one aggregation and one
-    staged write. ``one_day_at_a_time`` applies the days as separate merges instead, as a daily run does.
+                   write_each_day: bool = False) -> DataFrame:
+    """A profile dimension kept by upsert over the days ``start`` to ``day``, merged in date order:
+    each day's best row per user updates a matched user or inserts a new one; users absent from a day
+    keep their row.
+
+    The days are folded one merge at a time into a DataFrame, checkpointed every few days so the plan
+    stays short, and the result replaces the table in one staged write. ``write_each_day`` writes the
+    table after every day instead, as separate daily runs would.
     """
     profiles = read_table(spark, folder, "profile_snapshots").where(
         F.col("load_date").between(F.lit(_date(start)), F.lit(_date(day)))
@@ -166,26 +167,39 @@ def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIR
     table = f"{new_name('warehouse')}.Profile"
     empty = latest_profile_rows(profiles).limit(0)
     TB.create_table_as(spark, empty, table, new_scratch_dir(spark, "profile"))
-    if one_day_at_a_time:
-        days = [r["load_date"] for r in profiles.select("load_date").distinct().orderBy("load_date").collect()]
+    days = [r["load_date"] for r in profiles.select("load_date").distinct().orderBy("load_date").collect()]
+    if write_each_day:
         for d in days:
             upsert_profiles(spark, table, profiles.where(F.col("load_date") == F.lit(d)))
-    else:
-        upsert_profiles(spark, table, profiles)
+        return spark.table(table)
+    current = spark.table(table)
+    for i, d in enumerate(days, start=1):
+        current = merge_profiles(current, profiles.where(F.col("load_date") == F.lit(d)))
+        if i % _FOLD_CHECKPOINT_EVERY == 0:
+            current = current.checkpoint()
+    TB.replace_table_rows(spark, table, current)
     return spark.table(table)
 
 
-def upsert_profiles(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Merge profile rows on user_id into the profile table, as one staged replacement.
+_FOLD_CHECKPOINT_EVERY = 7
+_PROFILE_ROW = ["user_id", "username", "location", "last_activity", "load_date"]
+
+
+def merge_profiles(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The profile rows after merging ``rows`` into ``current`` (one row per user, ``last_load_date``).
 
-    A user's row is replaced when the new rows hold a later day (or, on the same day, a later
-    last_activity or greater username); new users are inserted and users absent from ``rows`` keep
-    theirs. Late rows of an earlier day therefore never overwrite a newer profile, so merging days in
-    any grouping gives the result of merging them one by one in date order.
+    A user's row is replaced when ``rows`` hold a later day (or, on the same day, a later last_activity
+    or a greater username); new users are inserted and users absent from ``rows`` keep theirs. Rows of
+    an earlier day never overwrite a newer profile, so late days change nothing they should not.
     """
-    cols = ["user_id", "username", "location", "last_activity", "load_date"]
-    current = spark.table(table).select(*cols[:-1], F.col("last_load_date").alias("load_date"))
-    TB.replace_table_rows(spark, table, latest_profile_rows(current.unionByName(rows.select(*cols))))
+    before = current.select(*_PROFILE_ROW[:-1], F.col("last_load_date").alias("load_date"))
+    return latest_profile_rows(before.unionByName(rows.select(*_PROFILE_ROW)))
+
+
+def upsert_profiles(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Merge profile rows on user_id into the profile table (:func:`merge_profiles`) as one staged
+    replacement."""
+    TB.replace_table_rows(spark, table, merge_profiles(spark.table(table), rows))
 
 
 def quarantine_set_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,3 +102,11 @@ def test_single_owner_load_stamps_every_row(spark, small):
     out = mnt.single_owner_load(spark, small)
     assert out.columns == ["set_num", "Profile_ID", "Date", "Price"]
     assert {r.Profile_ID for r in out.collect()} <= {4242, None}
+
+
+def test_profile_fold_equals_daily_writes(spark, odd):
+    folded = rows_of(mnt.profile_upsert(spark, odd))
+    assert rows_of(mnt.profile_upsert(spark, odd, day="2025-01-10", write_each_day=True)) == rows_of(
+        mnt.profile_upsert(spark, odd, day="2025-01-10")
+    )
+    assert len(folded) == len({r[0] for r in folded})
