@@ -152,14 +152,15 @@ def update_from_scalar(spark: SparkSession, folder: str, owner: int = 4242, day=
 
 
 def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIRST_DAY,
-                   write_each_day: bool = False) -> DataFrame:
+                   mode: str = "backlog") -> DataFrame:
     """A profile dimension kept by upsert over the days ``start`` to ``day``, merged in date order:
     each day's best row per user updates a matched user or inserts a new one; users absent from a day
     keep their row.
 
-    The days are folded one merge at a time into a DataFrame, checkpointed every few days so the plan
-    stays short, and the result replaces the table in one staged write. ``write_each_day`` writes the
-    table after every day instead, as separate daily runs would.
+    Merging days in date order leaves each user with the best row of their latest day, so ``backlog``
+    (the default) merges all days in one aggregation and one staged write. ``fold`` merges the days one
+    at a time on DataFrames (checkpointed every few days) before one write; ``daily`` writes the table
+    after every day, as separate daily runs would. All three give the same rows.
     """
     profiles = read_table(spark, folder, "profile_snapshots").where(
         F.col("load_date").between(F.lit(_date(start)), F.lit(_date(day)))
@@ -167,8 +168,13 @@ def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIR
     table = f"{new_name('warehouse')}.Profile"
     empty = latest_profile_rows(profiles).limit(0)
     TB.create_table_as(spark, empty, table, new_scratch_dir(spark, "profile"))
+    if mode == "backlog":
+        upsert_profiles(spark, table, profiles)
+        return spark.table(table)
+    if mode not in ("fold", "daily"):
+        raise ValueError("mode must be 'backlog', 'fold' or 'daily'")
     days = [r["load_date"] for r in profiles.select("load_date").distinct().orderBy("load_date").collect()]
-    if write_each_day:
+    if mode == "daily":
         for d in days:
             upsert_profiles(spark, table, profiles.where(F.col("load_date") == F.lit(d)))
         return spark.table(table)

@@ -104,9 +104,8 @@ def test_single_owner_load_stamps_every_row(spark, small):
     assert {r.Profile_ID for r in out.collect()} <= {4242, None}
 
 
-def test_profile_fold_equals_daily_writes(spark, odd):
-    folded = rows_of(mnt.profile_upsert(spark, odd))
-    assert rows_of(mnt.profile_upsert(spark, odd, day="2025-01-10", write_each_day=True)) == rows_of(
-        mnt.profile_upsert(spark, odd, day="2025-01-10")
-    )
-    assert len(folded) == len({r[0] for r in folded})
+def test_profile_merges_agree(spark, odd):
+    backlog = rows_of(mnt.profile_upsert(spark, odd, day="2025-01-10"))
+    assert rows_of(mnt.profile_upsert(spark, odd, day="2025-01-10", mode="fold")) == backlog
+    assert rows_of(mnt.profile_upsert(spark, odd, day="2025-01-10", mode="daily")) == backlog
+    assert len(backlog) == len({r[0] for r in backlog})
