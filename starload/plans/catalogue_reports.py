@@ -109,7 +109,7 @@ def theme_renames(spark: SparkSession, folder: str) -> DataFrame:
     return TH.theme_renames(_themes(spark, folder))
 
 
-# Oracles: the same results stated in SQL over the stored tables.
+# The same results stated in SQL over the stored tables; the tests compare each report with its statement.
 
 PROJECT_COLUMNS_SQL = "SELECT set_num, name, num_parts FROM set_snapshots"
 

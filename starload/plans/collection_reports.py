@@ -121,7 +121,7 @@ def set_number_normalize(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_set_numbers(raw)
 
 
-# Oracles: the same results stated in SQL over the stored tables.
+# The same results stated in SQL over the stored tables; the tests compare each report with its statement.
 
 _CURRENT_PAGES_SQL = """
 WITH upto AS (SELECT * FROM collection_pages WHERE load_date <= DATE '2025-01-31'),

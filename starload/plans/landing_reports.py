@@ -52,7 +52,7 @@ def landing_dataset_summary(spark: SparkSession, folder: str) -> DataFrame:
     return L.landing_dataset_summary(_listing(spark, folder))
 
 
-# Oracles: the same results stated in SQL over the stored listing.
+# The same results stated in SQL over the stored listing; the tests compare each report with its statement.
 
 _MANIFEST_SQL = """
 WITH s AS (SELECT path, size_bytes, modified_at, string_split(path, '/') AS g FROM landed_files),

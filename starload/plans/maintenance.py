@@ -236,7 +236,7 @@ def single_owner_load(spark: SparkSession, folder: str, owner: int = 4242, day=N
     return spark.table(table)
 
 
-# Oracles: the results stated in SQL over the stored tables.
+# The results stated in SQL over the stored tables; the tests compare each job with its statement.
 
 SCAN_PATH_TABLE_SQL = "SELECT * FROM set_snapshots"
 
