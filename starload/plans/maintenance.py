@@ -102,6 +102,12 @@ def add_columns(spark: SparkSession, folder: str, day=FIRST_DAY) -> DataFrame:
     return spark.table(table)
 
 
+def ownership_fact_table(spark: SparkSession, folder: str, day=FIRST_DAY) -> DataFrame:
+    """The initial OwnedSets fact of ``day`` as a warehouse table: created from the flattened pages,
+    then widened by the typed Profile_ID, Date and Price columns, which read null."""
+    return add_columns(spark, folder, day)
+
+
 def _sets_table(spark: SparkSession, folder: str, day) -> str:
     table = f"{new_name('warehouse')}.Sets"
     TB.create_table_as(spark, item_dimension(spark, folder, day), table, new_scratch_dir(spark, "sets"))
