@@ -37,3 +37,19 @@ def test_current_collection_reads_only_used_element_fields(spark, small):
     plan = _plan(col.collection_by_theme(spark, small))
     schemas = [line for line in plan.split("\n") if "results" in line and "ReadSchema" in line]
     assert schemas and all("include_spares" not in s and "set_img_url" not in s for s in schemas)
+
+
+def test_no_report_plans_a_cartesian_product(spark, small):
+    from starload.plans import catalogue_reports as cat
+    from starload.plans import landing_reports as land
+    from starload.plans import similarity as sim
+
+    reports = [
+        land.check_arrivals, land.arrival_gaps, land.landing_dataset_summary,
+        cat.catalogue_changes, cat.catalogue_growth, cat.set_history_scd2, cat.sets_key_check, cat.theme_renames,
+        col.latest_collection_snapshot, col.owned_sets_enriched, col.collection_changes, col.set_owner_counts_daily,
+        col.page_completeness, col.retired_sets_still_owned, col.profile_day_check, sim.similar_collectors,
+    ]
+    for report in reports:
+        plan = _plan(report(spark, small))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, report.__name__
