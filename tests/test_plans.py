@@ -53,3 +53,15 @@ def test_no_report_plans_a_cartesian_product(spark, small):
     for report in reports:
         plan = _plan(report(spark, small))
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, report.__name__
+
+
+def test_merge_filters_target_keys_by_a_broadcast_of_the_source_keys(spark, small):
+    from pyspark.sql import functions as F
+
+    from starload.operators.tables import new_rows_for_merge
+    from starload.sources.tables import read_day
+
+    target = dim.build_ownership_fact(read_day(spark, small, "collection_pages", "2025-01-02"))
+    source = dim.ownership_rows(read_day(spark, small, "collection_pages", "2025-01-03"))
+    plan = _plan(new_rows_for_merge(target, source, ["user_id", "set_num"], {"Date": F.lit(None)}))
+    assert "LeftSemi" in plan and "LeftAnti" in plan and "BroadcastExchange" in plan
