@@ -27,6 +27,8 @@ from starload.llm.text_arrays import shingle_sets
 
 RARITY_BITS = 17  # shingles are counted in 2**17 buckets, a table of fixed size
 PARITY_WORDS = 8  # of 64 bits
+LONG_SET = 1000  # shingles; longer sets also get a bitmap of LONG_WORDS, for the short one fills up
+LONG_WORDS = 128
 WANTED_BITS = 22  # a fixed-size filter of the texts whose whole sets are needed
 
 
@@ -59,6 +61,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
 
 
+def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit."""
+    bits = words * 64
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -66,27 +75,27 @@ def _set_id(shingles: np.ndarray) -> int:
 def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Per row: the id of its shingle set, the set's size, its parity bitmap and its rare-first prefix."""
     rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text_col, size))
-    bits = PARITY_WORDS * 64
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, parities, prefixes = [], [], [], []
+            ids, sizes, parities, long_parities, prefixes = [], [], [], [], []
             for shingles in shingle_sets(batch.column(1), size):
                 n = len(shingles)
                 ids.append(_set_id(shingles))
                 sizes.append(n)
-                odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-                parities.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                parities.append(_parity(shingles, PARITY_WORDS))
+                long_parities.append(_parity(shingles, LONG_WORDS) if n > LONG_SET else np.empty(0, np.int64))
                 frequency = rarity.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
                 prefixes.append(_signed(shingles[np.argsort(frequency, kind="stable")[:prefix]]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(parities), _lists(prefixes)],
-                ["id", "set_id", "n", "parity", "prefix"],
+                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(parities),
+                 _lists(long_parities), _lists(prefixes)],
+                ["id", "set_id", "n", "parity", "long_parity", "prefix"],
             )
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {id_type}, set_id long, n long, parity array<long>, prefix array<long>"
+    schema = f"id {id_type}, set_id long, n long, parity array<long>, long_parity array<long>, prefix array<long>"
     return stored(docs.select(id_col, text_col).mapInArrow(sign, schema), "shingle-prefixes")
 
 
@@ -99,10 +108,13 @@ def _enough_left(n1: Column, pos1: Column, n2: Column, pos2: Column, percent: in
     return F.least(n1 - pos1, n2 - pos2) * (100 + percent) >= percent * (n1 + n2)
 
 
+def _differing(parity1: Column, parity2: Column) -> Column:
+    return sum((F.bit_count(parity1[i].bitwiseXOR(parity2[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def _few_differences(n1: Column, parity1: Column, n2: Column, parity2: Column, percent: int) -> Column:
     """Whether the bitmaps differ in no more bits than similar sets may differ in shingles."""
-    differing = sum((F.bit_count(parity1[i].bitwiseXOR(parity2[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    return differing * (100 + percent) <= (100 - percent) * (n1 + n2)
+    return _differing(parity1, parity2) * (100 + percent) <= (100 - percent) * (n1 + n2)
 
 
 def _whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int, wanted: DataFrame) -> DataFrame:
@@ -134,6 +146,13 @@ def _whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int, wanted:
 def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, id_col: str, text_col: str,
                   size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` of set ids whose sets reach the similarity, by comparing the whole sets."""
+    long = classes.where(F.col("n") > LONG_SET).select("set_id", "n", "long_parity")
+    one = long.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("long_parity").alias("parity_a"))
+    two = long.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("long_parity").alias("parity_b"))
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    too_far = differing * (100 + percent) > (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = pairs.join(one, "a", "left").join(two, "b", "left").where(F.coalesce(~too_far, F.lit(True))).select("a", "b")
+    pairs = stored(pairs, "candidate-pairs")
     ends = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
     sets = _whole_sets(docs, id_col, text_col, size, classes.join(ends.distinct(), "set_id", "left_semi").select("id"))
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -157,40 +176,39 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     classes = signed.where("n > 0").dropDuplicates(["set_id"])
     classes = stored(classes, "distinct-sets")
 
-    keys = classes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    # One shuffle by shingle serves both the grouping and the join back to the group's texts.
+    keys = classes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle")).repartition("shingle")
     groups = keys.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min(F.struct("pos", "set_id", "n")).alias("hub")).where("texts > 1")
-    members = stored(keys.join(groups.select("shingle", "hub"), "shingle"), "shared-shingles")
+    members = stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
 
     hub = F.col("hub")
     to_hubs = members.where(
-        (F.col("set_id") != hub["set_id"])
-        & _similar_lengths(F.col("n"), hub["n"], percent)
+        _similar_lengths(F.col("n"), hub["n"], percent)
         & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
     ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
     marks = classes.select("set_id", "n", "parity")
     one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
-    differing = sum((F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
-    best = (
+    to_hubs = stored(
         to_hubs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
         .where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
-        .groupBy("a").agg(F.min(F.struct(differing.alias("differing"), F.col("b"))).alias("best"))
-        .select("a", F.col("best.b").alias("b"))
-    )
-    hub_links = similar_pairs(docs, stored(best, "hub-pairs"), classes, id_col, text_col, size, percent)
-    known = components(hub_links)
-
-    # What is still unconnected meets the rest of its groups: never the members of the hub's own component.
-    placed = (
-        members.join(known, members["set_id"] == known["node"], "left").drop("node")
-        .withColumn("component", F.coalesce("component", "set_id"))
-        .drop("hub")
-    )
-    split = placed.groupBy("shingle").agg(
+        .select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+    best = to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
+    hub_links = similar_pairs(docs, best, classes, id_col, text_col, size, percent)
+    known = stored(components(hub_links), "known-components")
+
+    # Texts still unconnected meet their other hubs, and the rest of their groups outside the main component.
+    def placed(rows: DataFrame, column: str, name: str) -> DataFrame:
+        found = rows.join(known.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left")
+        return found.withColumn(name, F.coalesce(name, column))
+
+    other_hubs = placed(placed(to_hubs, "a", "of_a"), "b", "of_b").where("of_a != of_b").select("a", "b")
+    others = placed(members.where("texts > 2").select("shingle", "set_id", "n", "pos"), "set_id", "component")
+    split = others.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct("pos", "set_id", "component")).alias("hub"),
-    ).where("low != high").select("shingle", F.col("hub.component").alias("main"))
-    open_groups = stored(placed.join(split, "shingle").join(marks.select("set_id", "parity"), "set_id"), "open-groups")
+        F.min(F.struct("pos", "set_id", "component")).alias("first"),
+    ).where("low != high").select("shingle", F.col("first.component").alias("main"))
+    open_groups = stored(others.join(split, "shingle").join(marks.select("set_id", "parity"), "set_id"), "open-groups")
     x, y = open_groups.where("component != main").alias("x"), open_groups.alias("y")
     col = F.col
     rest = x.join(y, (
@@ -199,8 +217,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
         & _similar_lengths(col("x.n"), col("y.n"), percent)
         & _enough_left(col("x.n"), col("x.pos"), col("y.n"), col("y.pos"), percent)
         & _few_differences(col("x.n"), col("x.parity"), col("y.n"), col("y.parity"), percent)
-    )).select(col("x.set_id").alias("a"), col("y.set_id").alias("b")).distinct()
-    rest_links = similar_pairs(docs, stored(rest, "rest-pairs"), classes, id_col, text_col, size, percent)
+    )).select(col("x.set_id").alias("a"), col("y.set_id").alias("b"))
+    rest = rest.unionByName(other_hubs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    rest_links = similar_pairs(docs, rest, classes, id_col, text_col, size, percent)
 
     labels = components(hub_links.unionByName(rest_links)).select(F.col("node").alias("set_id"), "component")
     rows = signed.select("id", "set_id", "n").join(labels, "set_id", "left").select(
