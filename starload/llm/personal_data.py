@@ -59,7 +59,7 @@ def mod97(account: Column) -> Column:
     """Whether an account number's check digits leave remainder 1 modulo 97, letters counting 10 to 35."""
     plain = F.regexp_replace(account, " ", "")
     moved = F.concat(F.substring(plain, F.lit(5), F.length(plain)), F.substring(plain, 1, 4))
-    rest = F.aggregate(F.split(moved, "(?!^)"), F.lit(0), lambda r, c: F.when(
+    rest = F.aggregate(F.regexp_extract_all(moved, F.lit("[0-9A-Z]"), F.lit(0)), F.lit(0), lambda r, c: F.when(
         c.rlike("[0-9]"), (r * 10 + F.try_to_number(c, F.lit("9")).cast("int")) % 97
     ).otherwise((r * 100 + F.ascii(c) - 55) % 97))
     return rest == 1
