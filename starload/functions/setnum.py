@@ -20,10 +20,11 @@ def is_valid(norm: Column) -> Column:
 
 
 def parts(norm: Column) -> list[Column]:
-    """prefix, number (BIGINT) and version (INT) of a valid normalized set number; null otherwise."""
+    """prefix, number (BIGINT) and version (INT) of a valid normalized set number; null otherwise,
+    and where a number does not fit its type."""
     ok = is_valid(norm)
     return [
         F.when(ok, F.regexp_extract(norm, SET_NUMBER_PATTERN, 1)).alias("prefix"),
-        F.when(ok, F.regexp_extract(norm, SET_NUMBER_PATTERN, 2).cast("decimal(38,0)").cast("bigint")).alias("number"),
-        F.when(ok, F.regexp_extract(norm, SET_NUMBER_PATTERN, 3).cast("decimal(38,0)").cast("int")).alias("version"),
+        F.when(ok, F.regexp_extract(norm, SET_NUMBER_PATTERN, 2).try_cast("bigint")).alias("number"),
+        F.when(ok, F.regexp_extract(norm, SET_NUMBER_PATTERN, 3).try_cast("int")).alias("version"),
     ]

@@ -125,10 +125,7 @@ def validate_set_rows(sets: DataFrame, themes: DataFrame) -> DataFrame:
     reasons = F.filter(
         F.array(*[F.when(checks[r], F.lit(r)) for r in QUARANTINE_REASONS]), lambda x: x.isNotNull()
     )
-    return j.select(
-        "set_num", "load_date", "file_path", "theme_id", "num_parts", "year",
-        reasons.alias("reasons"),
-    ).withColumn("valid", F.size("reasons") == 0)
+    return j.select(*sets.columns, reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0)
 
 
 def sets_key_check(sets: DataFrame, themes: DataFrame) -> DataFrame:

@@ -46,9 +46,16 @@ def _kept_order() -> Column:
     return F.struct(F.col("fetched_at"), F.col("doc_id"))
 
 
+def entries_on_page() -> Column:
+    """How many entries a page lists; reads one small field of them, and a null array counts as none."""
+    return F.when(F.col("results").isNull(), 0).otherwise(F.size("results.quantity"))
+
+
 def refetched_pages(pages: DataFrame) -> DataFrame:
     """Pages landed more than once: copies, the doc_id kept, and whether all copies hold equal results."""
-    g = pages.groupBy(*PAGE_KEY).agg(
+    repeated = pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("_n"), F.collect_list("doc_id").alias("_ids"))
+    repeated = repeated.where(F.col("_n") >= 2).select(F.explode("_ids").alias("doc_id"))
+    g = pages.join(repeated, "doc_id", "left_semi").groupBy(*PAGE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.max_by("doc_id", _kept_order()).alias("kept_doc_id"),
         F.count_if(F.col("results").isNull()).alias("_nulls"),
@@ -71,11 +78,7 @@ def kept_copies(pages: DataFrame) -> DataFrame:
 
 def page_completeness(pages: DataFrame) -> DataFrame:
     """Per fetch: reported entries, pages expected and seen, entries seen on one copy of each page."""
-    one = kept_copies(pages).select(
-        "user_id", "list_id", "load_date", "page", "count", F.coalesce(F.size("results"), F.lit(0)).alias("n")
-    )
-    # size(null) is -1 under legacy settings; guard explicitly.
-    one = one.withColumn("n", F.when(F.col("n") < 0, 0).otherwise(F.col("n")))
+    one = pages.groupBy(*PAGE_KEY).agg(F.max_by(entries_on_page(), _kept_order()).alias("n"))
     reported = pages.groupBy("user_id", "list_id", "load_date").agg(
         F.max("count").alias("reported"), F.countDistinct("page").alias("pages_seen")
     )
@@ -100,8 +103,10 @@ def latest_fetch_pages(pages: DataFrame, as_of) -> DataFrame:
     """Each user's pages of their greatest load_date on or before ``as_of``, one copy per page."""
     upto = pages.where(F.col("load_date") <= F.lit(as_of).cast("date"))
     latest = upto.groupBy("user_id").agg(F.max("load_date").alias("load_date"))
-    day_pages = upto.join(latest, ["user_id", "load_date"], "left_semi")
-    return kept_copies(day_pages)
+    # The pages to keep are chosen from their keys alone; the arrays then move once.
+    kept = upto.select("doc_id", "fetched_at", *PAGE_KEY).join(latest, ["user_id", "load_date"], "left_semi")
+    kept = kept.groupBy(*PAGE_KEY).agg(F.max_by("doc_id", _kept_order()).alias("doc_id"))
+    return upto.join(kept.select("doc_id"), "doc_id", "left_semi")
 
 
 # Element fields the collection reports use, taken from the results array as parallel arrays right at
@@ -248,8 +253,7 @@ def collection_changes(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("before") & F.col("now").isNull()).alias("removed"),
     )
     entries = (
-        pages.select("user_id", "load_date", F.coalesce(F.size("results"), F.lit(0)).alias("n"))
-        .withColumn("n", F.when(F.col("n") < 0, 0).otherwise(F.col("n")))
+        pages.select("user_id", "load_date", entries_on_page().alias("n"))
         .groupBy("user_id", "load_date")
         .agg(F.sum("n").cast("bigint").alias("entries"))
     )

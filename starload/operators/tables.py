@@ -57,17 +57,22 @@ def write_create_only(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("errorifexists").save(path)
 
 
+def require_same_schema(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Fail when the table at ``path``, if there is one, has other columns than ``df``."""
+    if has_data(spark, path):
+        current = spark.read.format(fmt).load(path).schema
+        changes = schema_changes(current, df.schema)
+        if any(changes.values()) or _shape(current) != _shape(df.schema):
+            raise SchemaChangeError(f"schema of {path} would change: {changes}")
+
+
 def write_overwrite(df: DataFrame, path: str, fmt: str = "parquet", allow_schema_change: bool = False) -> None:
     """Replace the table at ``path`` with ``df``, refusing a changed schema unless allowed.
 
     The schemas are compared before anything is written, so a refused overwrite leaves the table intact.
     """
-    spark = df.sparkSession
-    if has_data(spark, path) and not allow_schema_change:
-        current = spark.read.format(fmt).load(path).schema
-        changes = schema_changes(current, df.schema)
-        if any(changes.values()) or _shape(current) != _shape(df.schema):
-            raise SchemaChangeError(f"schema of {path} would change: {changes}")
+    if not allow_schema_change:
+        require_same_schema(df.sparkSession, df, path, fmt)
     df.write.format(fmt).mode("overwrite").save(path)
 
 

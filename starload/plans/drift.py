@@ -1,12 +1,13 @@
 """Schema drift of landed CSV snapshots against the curated schema, checked before an overwrite.
 
-Per landed day, the header of the day's files is compared with the expected columns (names added or
+Per landed day, the headers of the day's files are compared with the expected columns (names added or
 removed), and the values of the shared columns are tested against the expected types (a column is
-*retyped* when some non-empty value no longer casts). The value test is one Spark job over all days.
+*retyped* when some non-empty value no longer casts).
 """
 
 from __future__ import annotations
 
+import csv
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import types as T
 
 from starload.schemas import TEXT_TIMESTAMP_FORMAT
 from starload.sources.landing import landing_manifest, list_landed_files
+from starload.sources.scans import with_landing_columns
 from starload.workspace import qualified
 
 
@@ -26,79 +28,53 @@ def _fits(value: F.Column, dtype: T.DataType) -> F.Column:
     return value.try_cast(dtype).isNotNull()
 
 
-def read_header(spark: SparkSession, location: str) -> list[str]:
-    """The column names in the first line of a CSV snapshot (a file, or the first part of a folder).
-
-    One small read through the Hadoop file system on the driver; no Spark job.
-    """
-    import csv
-
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(path).isDirectory():
-        parts = sorted(
-            (s.getPath() for s in fs.listStatus(path)
-             if not s.isDirectory() and not s.getPath().getName().startswith(("_", "."))),
-            key=lambda p: p.getName(),
-        )
-        if not parts:
-            return []
-        path = parts[0]
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
-    try:
-        line = reader.readLine()
-    finally:
-        reader.close()
-    if line is None:
-        return []
-    return next(csv.reader([line.lstrip("\ufeff")], doublequote=True))
+def part_headers(spark: SparkSession, files: list[str]) -> DataFrame:
+    """``file, header``: the first line of every CSV file, read on the executors."""
+    lines = spark.read.text(files).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("begin"),
+        F.monotonically_increasing_id().alias("line"))
+    first = lines.where(F.col("begin") == 0).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    return first.select("file", F.regexp_replace("header", "^\ufeff", "").alias("header"))
 
 
 def landed_schema_drift(spark: SparkSession, raw_root: str, source: str, dataset: str,
                         expected: T.StructType) -> DataFrame:
     """One row per landed day of ``source/dataset``: columns added, removed and retyped, and ``ok``.
 
-    Only the day's snapshot locations (a file or a folder of parts each) reach the driver.
+    Every part file's header counts: a column that only one part adds or lacks is reported. Files are read
+    once per distinct header, whatever the number of days.
     """
     base = qualified(spark, raw_root)
-    files = (
+    landed = (
         landing_manifest(list_landed_files(spark, raw_root))
         .where((F.col("source") == source) & (F.col("dataset") == dataset) & ~F.col("marker") & F.col("load_date").isNotNull())
-        .select("load_date", F.concat_ws("/", F.slice(F.split("path", "/"), 1, 6)).alias("snapshot"))
-        .groupBy("load_date")
-        .agg(F.sort_array(F.collect_set("snapshot")).alias("paths"))
-        .orderBy("load_date")
-        .collect()
+        .select(F.concat(F.lit(f"{base}/"), "path").alias("file"))
     )
-    ref_names = [f.name for f in expected.fields]
-    ref_types = {f.name: f.dataType for f in expected.fields}
-    headers, probes = {}, []
-    for row in files:
-        paths = [f"{base}/{p}" for p in row["paths"]]
-        header = read_header(spark, paths[0])
-        headers[row["load_date"]] = header
+    schema = "load_date date, added array<string>, removed array<string>, retyped array<string>, ok boolean"
+    files = [r["file"] for r in landed.collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    by_header: dict[str, list[str]] = {}
+    for row in part_headers(spark, files).collect():
+        by_header.setdefault(row["header"], []).append(row["file"])
+
+    types = {f.name: f.dataType for f in expected.fields}
+    found = []
+    for line, parts in by_header.items():
+        header = next(csv.reader([line], doublequote=True), [])
         as_text = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        day_df = spark.read.schema(as_text).option("header", "true").option("escape", '"').csv(paths)
-        shared = [c for c in header if c in ref_types]
-        bad = [
-            F.count_if(F.col(f"`{c}`").isNotNull() & ~_fits(F.col(f"`{c}`"), ref_types[c])).alias(c)
-            for c in shared
+        rows = with_landing_columns(spark.read.schema(as_text).option("header", "true").option("escape", '"').csv(parts), spark, raw_root)
+        changed = [
+            F.when(F.count_if(F.col(f"`{c}`").isNotNull() & ~_fits(F.col(f"`{c}`"), types[c])) > 0, c)
+            for c in header if c in types
         ]
-        stack = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("bad")) for c in shared])
-        probes.append(
-            day_df.agg(*bad).select(F.lit(row["load_date"]).alias("load_date"), F.explode(stack).alias("p"))
-        )
-    retyped: dict = {d: [] for d in headers}
-    if probes:
-        for r in reduce(DataFrame.unionByName, probes).where(F.col("p.bad") > 0).collect():
-            retyped[r["load_date"]].append(r["p"]["column"])
-    out = []
-    for day, cols in headers.items():
-        added = sorted(set(cols) - set(ref_names))
-        removed = sorted(set(ref_names) - set(cols))
-        changed = sorted(retyped[day])
-        out.append((day, added, removed, changed, not (added or removed or changed)))
-    return spark.createDataFrame(
-        out, "load_date date, added array<string>, removed array<string>, retyped array<string>, ok boolean"
-    )
+        found.append(rows.groupBy("load_date").agg(F.array_compact(F.array(*changed)).cast("array<string>").alias("retyped")).select(
+            "load_date", "retyped",
+            F.array(*[F.lit(c) for c in header if c not in types]).cast("array<string>").alias("added"),
+            F.array(*[F.lit(c) for c in types if c not in header]).cast("array<string>").alias("removed")))
+
+    def merged(column: str) -> F.Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
+
+    days = reduce(DataFrame.unionByName, found).groupBy("load_date").agg(merged("added"), merged("removed"), merged("retyped"))
+    return days.withColumn("ok", F.size("added") + F.size("removed") + F.size("retyped") == 0)

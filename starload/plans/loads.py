@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators import tables as TB
@@ -30,9 +31,9 @@ from starload.plans.dimensions import (
     ownership_rows,
 )
 from starload.plans.ingest import MissingInputError, curated_path, ingest_datasets, probe_arrivals
-from starload.schemas import LOAD_INPUTS, MODELLED, SOURCE_FORMATS
-from starload.sources.landing import dataset_dirs, snapshot_location
-from starload.sources.scans import scan_json
+from starload.schemas import LOAD_INPUTS, SOURCE_FORMATS
+from starload.sources.landing import dataset_dirs
+from starload.workspace import delete_own_dir, has_data, new_scratch_dir
 
 TABLES = ("Sets", "Profile", "Date", "OwnedSets")
 FACT_KEY = ["user_id", "set_num"]
@@ -66,10 +67,6 @@ def _date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def _read_curated(spark: SparkSession, wh: Warehouse, source: str, dataset: str) -> DataFrame:
-    return spark.read.format(wh.fmt).load(wh.curated(source, dataset))
-
-
 def _require(found, day) -> None:
     missing = [f"{a.source}/{a.dataset}" for a in found if not a.present]
     if missing:
@@ -99,30 +96,61 @@ def full_load(spark: SparkSession, wh: Warehouse, run_date="2025-01-02",
     Facts of the first load have null Profile_ID, Date and Price.
     """
     day = _date(run_date)
-    TB.ensure_database(spark, wh.database)
     for name in (*TABLES, "LoadLog"):
         if spark.catalog.tableExists(wh.table(name)):
             raise TB.TableExistsError(f"table {wh.table(name)} already exists")
     expected = set(dataset_dirs(spark, wh.raw_root, SOURCE_FORMATS)) | set(LOAD_INPUTS)
     found = probe_arrivals(spark, wh.raw_root, [day], expected)[day]
     _require(found, day)
-    ingest_datasets(spark, wh.raw_root, wh.curated_root, day, expected, "fail", replace=False, fmt=wh.fmt,
+    for source, dataset in expected:
+        if has_data(spark, wh.curated(source, dataset)):
+            raise TB.TableExistsError(f"a table already exists at {wh.curated(source, dataset)}")
+    landed = stage_landed(spark, wh, day, expected, found)
+    created, copied = [], []
+    try:
+        create_warehouse(spark, wh, landed, day, calendar_start, calendar_end, created)
+        for source, dataset in sorted(expected):
+            copied.append(wh.curated(source, dataset))
+            TB.write_create_only(landed(source, dataset), copied[-1], wh.fmt)
+    except Exception:
+        # Only what this run made is taken back, so that the load can be run again.
+        for name in created:
+            spark.sql(f"DROP TABLE IF EXISTS {wh.table(name)}")
+        for path in copied:
+            delete_own_dir(spark, path)
+        raise
+    _log(spark, wh, day, "loaded", [])
+    return spark.table(wh.table("OwnedSets"))
+
+
+def stage_landed(spark: SparkSession, wh: Warehouse, day, expected, found) -> Callable[[str, str], DataFrame]:
+    """Typed copies of the day's landed datasets in a scratch folder, as a function of source and dataset.
+
+    A damaged input fails here, before any curated or warehouse table has changed.
+    """
+    staging = new_scratch_dir(spark, "landed")
+    ingest_datasets(spark, wh.raw_root, staging, day, expected, "fail", replace=False, fmt=wh.fmt,
                     found=found, count_rows=False)
+    return lambda source, dataset: spark.read.format(wh.fmt).load(curated_path(staging, source, dataset))
 
+
+def create_warehouse(spark: SparkSession, wh: Warehouse, landed: Callable[[str, str], DataFrame], day: dt.date,
+                     calendar_start, calendar_end, created: list[str]) -> None:
+    """Create the four tables and the load log from the day's datasets, noting each in ``created``."""
     tag = day.isoformat()
-    sets = build_sets_dimension(_read_curated(spark, wh, "Catalog", "Sets"), _read_curated(spark, wh, "Catalog", "Themes"))
-    TB.create_table_as(spark, sets, wh.table("Sets"), wh.first_location("Sets", tag), wh.fmt)
-    profile = build_profile_dimension(_read_curated(spark, wh, "Users", "Profile"))
-    TB.create_table_as(spark, profile, wh.table("Profile"), wh.first_location("Profile", tag), wh.fmt)
-    TB.create_table_as(spark, date_dimension(spark, calendar_start, calendar_end), wh.table("Date"),
-                       wh.first_location("Date", tag), wh.fmt)
-    owned = ownership_rows(_read_curated(spark, wh, "Users", "Sets"))
-    TB.create_table_as(spark, owned, wh.table("OwnedSets"), wh.first_location("OwnedSets", tag), wh.fmt)
-    TB.add_columns(spark, wh.table("OwnedSets"), FACT_NULL_COLUMNS)
+    sets = build_sets_dimension(landed("Catalog", "Sets"), landed("Catalog", "Themes"))
     log = spark.createDataFrame([], "run_date date, status string, missing array<string>, logged_at timestamp")
-    TB.create_table_as(spark, log, wh.table("LoadLog"), f"{wh.root.rstrip('/')}/cleansed/LoadLog", wh.fmt)
-    _log(spark, wh, day, "loaded", [])
-    return spark.table(wh.table("OwnedSets"))
+    tables = {
+        "Sets": sets,
+        "Profile": build_profile_dimension(landed("Users", "Profile")),
+        "Date": date_dimension(spark, calendar_start, calendar_end),
+        "OwnedSets": ownership_rows(landed("Users", "Sets")),
+        "LoadLog": log,
+    }
+    for name, rows in tables.items():
+        TB.create_table_as(spark, rows, wh.table(name), wh.first_location(name, tag), wh.fmt)
+        created.append(name)
+    TB.add_columns(spark, wh.table("OwnedSets"), FACT_NULL_COLUMNS)
 
 
 def stamp_profiles(fact: DataFrame, profiles_day: DataFrame) -> DataFrame:
@@ -151,37 +179,43 @@ def incremental_load(spark: SparkSession, wh: Warehouse, run_date, calendar_star
     """Daily load for ``run_date``.
 
     1. The four inputs must exist under the zero-padded path of the day, or nothing changes.
-    2. The curated copies of Sets, Themes, Profile and owned sets are replaced (schemas checked).
+    2. The day's Sets, Themes, Profile and owned sets are copied to a scratch folder, schemas checked.
     3. New versions of Sets, Profile and Date (ending at the run date) are staged.
     4. The fact keeps every row; each element of the day whose (user_id, set_num) matches no fact row is
        added once per occurrence with Date = run date and Price 0.00 (a null set number never matches).
        Every row is then stamped with Profile_ID. The merge and the stamp are one staged rewrite.
-    5. The catalog is pointed at the staged versions, the fact last.
+    5. The curated copies are replaced and the catalog is pointed at the staged versions, the fact last.
+
+    A failure before the last step leaves every curated and warehouse table as it was. Loading a day older
+    than the last one does not move the recorded day back.
     """
     day = _date(run_date)
     if found is None:
         found = probe_arrivals(spark, wh.raw_root, [day], LOAD_INPUTS)[day]
     _require(found, day)
-    ingest_datasets(spark, wh.raw_root, wh.curated_root, day, LOAD_INPUTS, "fail", replace=True, fmt=wh.fmt,
-                    found=found, count_rows=False)
+    landed = stage_landed(spark, wh, day, LOAD_INPUTS, found)
+    for source, dataset in LOAD_INPUTS:
+        TB.require_same_schema(spark, landed(source, dataset), wh.curated(source, dataset), wh.fmt)
 
-    sets = build_sets_dimension(_read_curated(spark, wh, "Catalog", "Sets"), _read_curated(spark, wh, "Catalog", "Themes"))
-    profiles_day = _read_curated(spark, wh, "Users", "Profile")
+    sets = build_sets_dimension(landed("Catalog", "Sets"), landed("Catalog", "Themes"))
+    profiles_day = landed("Users", "Profile")
     profile = build_profile_dimension(profiles_day)
     calendar = date_dimension(spark, calendar_start, day)
 
     fact = spark.table(wh.table("OwnedSets"))
-    source = ownership_rows(_read_curated(spark, wh, "Users", "Sets"))
+    source = ownership_rows(landed("Users", "Sets"))
     fresh = TB.new_rows_for_merge(fact, source, FACT_KEY, fact_defaults(day))
     merged = stamp_profiles(fact.unionByName(fresh), profiles_day)
 
-    tag = day.isoformat()
+    tag = max(day, last_loaded_day(spark, wh)).isoformat()
     staged = {
         "Sets": TB.stage_rows(spark, wh.table("Sets"), sets, wh.fmt, tag),
         "Profile": TB.stage_rows(spark, wh.table("Profile"), profile, wh.fmt, tag),
         "Date": TB.stage_rows(spark, wh.table("Date"), calendar, wh.fmt, tag),
         "OwnedSets": TB.stage_rows(spark, wh.table("OwnedSets"), merged, wh.fmt, tag),
     }
+    for source, dataset in LOAD_INPUTS:
+        TB.write_overwrite(landed(source, dataset), wh.curated(source, dataset), wh.fmt)
     for name in TABLES:
         TB.switch_location(spark, wh.table(name), staged[name])
     _log(spark, wh, day, "loaded", [])
@@ -197,16 +231,13 @@ def last_loaded_day(spark: SparkSession, wh: Warehouse) -> dt.date:
 
 
 def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_after=None,
-                   one_day_at_a_time: bool = False) -> DataFrame:
+                   ) -> DataFrame:
     """Apply the daily load for every day after the last loaded one through ``end``, in date order.
 
     A day whose four inputs are not all landed under zero-padded paths is skipped and logged with the
     missing datasets. ``stop_after`` ends the run after that day, as a stop part-way would; calling again
     resumes from the fact's recorded day, so a resumed run equals an uninterrupted one.
-
-    By default the landed days are applied as one batch (:func:`apply_days`), which rewrites the fact
-    once instead of once per day and gives the same tables; ``one_day_at_a_time`` runs
-    :func:`incremental_load` for each day instead.
+    A day whose inputs are damaged fails the run there, with every earlier day loaded.
     """
     first = last_loaded_day(spark, wh) + dt.timedelta(days=1)
     last = _date(end)
@@ -214,79 +245,15 @@ def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_af
         last = min(last, _date(stop_after))
     days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     found = probe_arrivals(spark, wh.raw_root, days, LOAD_INPUTS)
-    loaded = []
     for day in days:
         missing = [f"{a.source}/{a.dataset}" for a in found[day] if not a.present]
         if missing:
             _log(spark, wh, day, "skipped", missing)
-        elif one_day_at_a_time:
-            incremental_load(spark, wh, day, found=found[day])
         else:
-            loaded.append(day)
-    if loaded:
-        apply_days(spark, wh, loaded, {d: found[d] for d in loaded})
+            incremental_load(spark, wh, day, found=found[day])
     return spark.table(wh.table("OwnedSets"))
 
 
-def apply_days(spark: SparkSession, wh: Warehouse, days, found, calendar_start=DEFAULT_START) -> None:
-    """Apply several landed days' daily loads in one step, with the result of applying them in order.
-
-    * A (user_id, set_num) absent from the fact is inserted with every occurrence of the first of these
-      days that lists it, dated that day; later days find it present. A null set number is inserted
-      with every occurrence of every day.
-    * Every daily load restamps all rows, so only the last day's profiles decide Profile_ID; the
-      dimensions and curated copies are those of the last day.
-
-    Pages of all days are read in one scan; the fact is read once (only its key for the anti join) and
-    written once.
-    """
-    days = sorted(days)
-    last = days[-1]
-    ingest_datasets(spark, wh.raw_root, wh.curated_root, last, LOAD_INPUTS, "fail", replace=True, fmt=wh.fmt,
-                    found=found[last], count_rows=False)
-    pages_arrival = next(a for a in found[last] if (a.source, a.dataset) == ("Users", "Sets"))
-    locations = [
-        snapshot_location(wh.raw_root, "Users", "Sets", d, pages_arrival.file_name) for d in days
-    ]
-    pages = scan_json(spark, locations, MODELLED[("Users", "Sets")], root=wh.raw_root)
-    el = ownership_rows(pages.select("user_id", "results", "load_date"), keep=("user_id", "load_date"))
-
-    fact = spark.table(wh.table("OwnedSets"))
-    # One scan of the pages: each key's first day comes from a window over the key (keys spread over
-    # set numbers, so one large collection does not make one large partition).
-    first_day = F.min("load_date").over(Window.partitionBy(*FACT_KEY))
-    candidates = el.withColumn("first_day", first_day).where(
-        F.col("set_num").isNull() | (F.col("load_date") == F.col("first_day"))
-    )
-    # The candidates come from one scan of many days; they are used once, so the anti join reads the
-    # fact's key columns directly rather than filtering them by the candidates first.
-    existing = fact.select(*FACT_KEY)
-    inserted = candidates.join(
-        existing, [candidates[k] == existing[k] for k in FACT_KEY], "left_anti"
-    )
-    fresh = inserted.select(
-        *FACT_KEY,
-        F.lit(None).cast("bigint").alias("Profile_ID"),
-        F.col("load_date").alias("Date"),
-        F.lit(NEW_FACT_PRICE).cast("decimal(10,2)").alias("Price"),
-    )
-    profiles_day = _read_curated(spark, wh, "Users", "Profile")
-    merged = stamp_profiles(fact.unionByName(fresh), profiles_day)
-
-    sets = build_sets_dimension(_read_curated(spark, wh, "Catalog", "Sets"), _read_curated(spark, wh, "Catalog", "Themes"))
-    tag = last.isoformat()
-    staged = {
-        "Sets": TB.stage_rows(spark, wh.table("Sets"), sets, wh.fmt, tag),
-        "Profile": TB.stage_rows(spark, wh.table("Profile"), build_profile_dimension(profiles_day), wh.fmt, tag),
-        "Date": TB.stage_rows(spark, wh.table("Date"), date_dimension(spark, calendar_start, last), wh.fmt, tag),
-        "OwnedSets": TB.stage_rows(spark, wh.table("OwnedSets"), merged, wh.fmt, tag),
-    }
-    for name in TABLES:
-        TB.switch_location(spark, wh.table(name), staged[name])
-    log = spark.createDataFrame([(d, "loaded", []) for d in days], "run_date date, status string, missing array<string>")
-    log.withColumn("logged_at", F.current_timestamp()).write.insertInto(wh.table("LoadLog"))
-
-
 def fact_growth_by_day(fact: DataFrame) -> DataFrame:
     """Per Date value of the fact (null for first-load rows): rows, null keys and distinct owners."""
     return fact.groupBy("Date").agg(

@@ -158,15 +158,14 @@ def update_from_scalar(spark: SparkSession, folder: str, owner: int = 4242, day=
 
 
 def profile_upsert(spark: SparkSession, folder: str, day="2025-01-31", start=FIRST_DAY,
-                   mode: str = "backlog") -> DataFrame:
+                   mode: str = "fold") -> DataFrame:
     """A profile dimension kept by upsert over the days ``start`` to ``day``, merged in date order:
     each day's best row per user updates a matched user or inserts a new one; users absent from a day
     keep their row.
 
-    Merging days in date order leaves each user with the best row of their latest day, so ``backlog``
-    (the default) merges all days in one aggregation and one staged write. ``fold`` merges the days one
-    at a time on DataFrames (checkpointed every few days) before one write; ``daily`` writes the table
-    after every day, as separate daily runs would. All three give the same rows.
+    ``fold`` (the default) merges the days one at a time on DataFrames (checkpointed every few days) before
+    one write; ``daily`` writes the table after every day, as separate daily runs would; ``backlog`` merges
+    all days in one aggregation. All three give the same rows.
     """
     profiles = read_table(spark, folder, "profile_snapshots").where(
         F.col("load_date").between(F.lit(_date(start)), F.lit(_date(day)))

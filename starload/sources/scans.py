@@ -69,17 +69,30 @@ def scan_json(
     root: str | None = None,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read JSON: one document per line, or whole pretty-printed documents with ``multi_line``.
+    """Read JSON files: one document per line, or with ``multi_line`` also whole pretty-printed documents.
 
-    An explicit ``schema`` keeps an all-empty ``results`` array from changing the column type.
+    With ``multi_line`` each file is read whole; one whose first line is a complete document has a document
+    on every line. An explicit ``schema`` keeps an all-empty ``results`` array from changing the column
+    type. A damaged document fails the read.
     """
-    reader = spark.read.option("multiLine", str(multi_line).lower()).option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.json(_as_list(files))
-    if root is not None:
-        df = with_landing_columns(df, spark, root)
-    return df
+    options = {"timestampFormat": TEXT_TIMESTAMP_FORMAT, "mode": "FAILFAST"}
+    if not multi_line:
+        reader = spark.read.options(**options)
+        df = (reader.schema(schema) if schema is not None else reader).json(_as_list(files))
+        return df if root is None else with_landing_columns(df, spark, root)
+
+    schema = schema or spark.read.options(multiLine="true", **options).json(_as_list(files)).schema
+    text = F.trim(F.col("value"))
+    lines = F.filter(F.split("value", r"\r?\n"), lambda line: F.trim(line) != "")
+    by_line = F.try_parse_json(F.get(lines, F.lit(0))).isNotNull()
+    whole = spark.read.text(_as_list(files), wholetext=True).where(text != "")
+    documents = whole.select(
+        F.explode(F.when(by_line, lines).otherwise(F.array("value"))).alias("document"), F.col("_metadata.file_path").alias("_file"))
+    df = documents.select(F.from_json("document", schema, options).alias("d"), "_file")
+    if root is None:
+        return df.select("d.*")
+    rel = relative_path(F.col("_file"), qualified(spark, root))
+    return df.select("d.*", paths.path_date(rel).alias("load_date"), rel.alias("file_path"))
 
 
 def scan_path_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -1,12 +1,13 @@
 """Storage helpers shared by the writers: scratch locations and Hadoop file-system probes.
 
 Jobs that write tables need a location every executor can reach. The cluster names a shared folder in
-``spark.checkpoint.dir``; scratch directories are created under it. Only when a session has no such
-setting (a local session, as in tests) is one created here.
+``spark.checkpoint.dir``; scratch directories are created under it. A local session without that setting
+gets a folder here; on a cluster the setting is required.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,11 +22,13 @@ _LOCAL_ROOTS: dict[int, str] = {}
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session's checkpoint setting.
 
-    When the session names none (a local session), a fresh local folder is made once per context and
-    registered as its checkpoint directory.
+    When a local session names none, a fresh local folder is made once per context and registered as its
+    checkpoint directory. On a cluster executors could not reach such a folder, so that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         key = id(spark.sparkContext)
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="starload-")

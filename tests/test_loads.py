@@ -12,6 +12,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowcompare import rows_of
 from starload.operators import tables as TB
@@ -138,7 +139,7 @@ def test_null_element_is_inserted_on_every_run(spark, tmp_path):
     assert fact.where(F.col("set_num") == "D-1").count() == 2
 
 
-def test_batch_catch_up_equals_day_by_day(spark, tmp_path):
+def test_catch_up_equals_one_daily_load_after_another(spark, tmp_path):
     landing = Landing(tmp_path / "raw")
     golden(landing)
     d3, d5 = dt.date(2025, 1, 4), dt.date(2025, 1, 6)
@@ -154,14 +155,18 @@ def test_batch_catch_up_equals_day_by_day(spark, tmp_path):
     landing.owned(d5, 42, ["E-1", "F-1"])
     landing.owned(d5, 7, ["E-1", None], doc_id=4)
     results = []
-    for one_by_one in (False, True):
+    for caught_up in (True, False):
         wh = warehouse(spark, tmp_path, landing.root)
         loads.full_load(spark, wh, D1)
-        fact = loads.catch_up_loads(spark, wh, d5, one_day_at_a_time=one_by_one)
-        results.append((rows_of(fact), rows_of(spark.table(wh.table("Sets"))), rows_of(loads.load_report(spark, wh))))
+        if caught_up:
+            loads.catch_up_loads(spark, wh, d5)
+            report = {r.run_date: r.status for r in loads.load_report(spark, wh).collect()}
+        else:
+            for day in (D2, d3, d5):
+                loads.incremental_load(spark, wh, day)
+        results.append((rows_of(spark.table(wh.table("OwnedSets"))), rows_of(spark.table(wh.table("Sets")))))
         assert loads.last_loaded_day(spark, wh) == d5
     assert results[0] == results[1]
-    report = dict((r[0], r[1]) for r in results[0][2])
     assert report[dt.date(2025, 1, 5)] == "skipped"
 
 
@@ -298,3 +303,49 @@ def test_lookup_on_unique_keys_keeps_the_row_count(spark, odd):
     unique_themes = read_day(spark, odd, "theme_snapshots", day).dropDuplicates(["id"])
     sets = read_day(spark, odd, "set_snapshots", day)
     assert build_sets_dimension(sets, unique_themes).count() == sets.count()
+
+
+def damaged(landing, day):
+    """Lands a profile document that breaks off (made up for the test)."""
+    landing.write("Users", "Profile", day, "profile.json", '{"user_id": 42, "userna')
+
+
+def curated_rows(spark, wh):
+    return [rows_of(spark.read.parquet(wh.curated(*d))) for d in sorted(loads.LOAD_INPUTS)]
+
+
+def test_damaged_day_stops_the_catch_up_and_changes_nothing(spark, tmp_path):
+    landing = Landing(tmp_path / "raw")
+    golden(landing)
+    d3 = dt.date(2025, 1, 4)
+    landing.sets(d3, [("A-1", "Tall Tower", 1)])
+    landing.themes(d3, [(1, "Keep")])
+    landing.profile(d3, [42])
+    landing.owned(d3, 42, ["G-1"])
+    damaged(landing, d3)
+    wh = warehouse(spark, tmp_path, landing.root)
+    loads.full_load(spark, wh, D1)
+    loads.incremental_load(spark, wh, D2)
+    before = rows_of(spark.table(wh.table("OwnedSets"))), curated_rows(spark, wh)
+    with pytest.raises(Exception):
+        loads.catch_up_loads(spark, wh, d3)
+    assert loads.last_loaded_day(spark, wh) == D2
+    assert (rows_of(spark.table(wh.table("OwnedSets"))), curated_rows(spark, wh)) == before
+
+
+def test_failed_first_load_can_be_run_again(spark, tmp_path):
+    landing = Landing(tmp_path / "raw")
+    golden(landing)
+    damaged(landing, D1)
+    wh = warehouse(spark, tmp_path, landing.root)
+    with pytest.raises(Exception):
+        loads.full_load(spark, wh, D1)
+    landing.profile(D1, [42])
+    assert loads.full_load(spark, wh, D1).count() > 0
+
+
+def test_json_reads_every_document_of_mixed_files(spark, tmp_path):
+    (tmp_path / "lines.json").write_text('{"a": 1}\n{"a": 2}\n')
+    (tmp_path / "pretty.json").write_text('{\n  "a": 3\n}\n')
+    rows = scan_json(spark, str(tmp_path), T.StructType([T.StructField("a", T.LongType())]), multi_line=True)
+    assert sorted(r.a for r in rows.collect()) == [1, 2, 3]
