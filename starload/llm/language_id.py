@@ -123,6 +123,7 @@ def identify(rows: DataFrame, profile: Profile) -> DataFrame:
     suffixes = suffixes.select("suffix", _smoothed(F.col("c"), F.array(*map(F.lit, overall)), n).alias("of_suffix"))
     hosts = seen.groupBy("suffix", "host").agg(_counts(n).alias("c")).join(suffixes, "suffix")
     hosts = hosts.select("suffix", "host", _smoothed(F.col("c"), F.col("of_suffix"), n).alias("prior"))
+    hosts = stored(hosts, "host-priors")  # read back, a join can split a host that has most of the pages
     totals = [p * 1.0 for p in overall]
     declared = seen.groupBy("declared").agg(_counts(n).alias("c"))
     # The share of each language among pages with this declaration, relative to its share of all pages.

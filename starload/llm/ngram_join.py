@@ -12,18 +12,16 @@ hub; only texts that this leaves unconnected go on to meet the rest of their gro
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import components
 from starload.llm.stored import stored
-from starload.llm.text_arrays import shingle_sets
+from starload.llm.text_arrays import by_text, mix, shingle_sets, shingles_of, slices
 
 RARITY_BITS = 17  # shingles are counted in 2**17 buckets, a table of fixed size
 PARITY_WORDS = 8  # of 64 bits
@@ -32,67 +30,93 @@ LONG_WORDS = 128
 WANTED_BITS = 22  # a fixed-size filter of the texts whose whole sets are needed
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+
+
 def _rarity(docs: DataFrame, text_col: str, size: int) -> np.ndarray:
-    """How often shingles of each hash bucket occur; bucket counts order shingles from rare to frequent."""
+    """Ranks of the shingles' hash buckets, from rare to frequent, in 16 bits."""
     buckets = 1 << RARITY_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for shingles in shingle_sets(batch.column(0), size):
-                np.add.at(counts, (shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+            for _, part in slices(batch.column(0)):
+                counts += np.bincount(_bucket(shingles_of(part, size)[0]), minlength=buckets)
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     table = rows.toPandas()
-    rarity = np.zeros(buckets, np.int64)
-    rarity[table["bucket"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
-    return rarity
+    counts = np.zeros(buckets, np.int64)
+    counts[table["bucket"].to_numpy(np.int64)] = table["n"].to_numpy(np.int64)
+    ranks = np.empty(buckets, np.int64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(buckets)
+    return (ranks >> (RARITY_BITS - 16)).astype(np.uint16)
+
 
+def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.int64)
 
+def _parities(shingles: np.ndarray, bounds: np.ndarray, words: int) -> pa.Array:
+    """Per set a bitmap in which each shingle flips one bit."""
+    bit = np.uint64(1) << (shingles & np.uint64(63))
+    word = (shingles >> np.uint64(6)) & np.uint64(words - 1)
+    out = np.empty((len(bounds) - 1, words), np.uint64)
+    for k in range(words):
+        flipped = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.where(word == k, bit, np.uint64(0))))
+        out[:, k] = flipped[bounds[1:]] ^ flipped[bounds[:-1]]
+    return _lists(out.ravel(), np.arange(len(out) + 1) * words)
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.cumsum([0, *map(len, arrays)])
-    values = np.concatenate(arrays) if arrays else np.empty(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
 
+def _long_parities(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """As ``_parities`` with more words for the long sets, and nothing for the others."""
+    bits = LONG_WORDS * 64
+    rows = [np.empty(0, np.int64)]
+    sizes = np.where(np.diff(bounds) > LONG_SET, LONG_WORDS, 0)
+    for i in np.flatnonzero(sizes):
+        flips = np.bincount((shingles[bounds[i] : bounds[i + 1]] & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+        rows.append(np.packbits((flips & 1).astype(np.uint8)).view(np.int64))
+    return _lists(np.concatenate(rows), np.append(0, np.cumsum(sizes)))
 
-def _parity(shingles: np.ndarray, words: int) -> np.ndarray:
-    """A bitmap in which each shingle flips one bit."""
-    bits = words * 64
-    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
+def _set_ids(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One 64-bit hash per set: the sum of its shingles' hashes."""
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1))))
+    return pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
 
-def _set_id(shingles: np.ndarray) -> int:
-    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+def _prefixes(shingles: np.ndarray, bounds: np.ndarray, ranks: np.ndarray, percent: int) -> pa.Array:
+    """The rarest shingles of each set, as many as a similar set must share one of.
+
+    Sets too small to be similar to any different set have none.
+    """
+    n = np.diff(bounds)
+    rows = np.repeat(np.arange(len(n)), n)
+    order = by_text(np.argsort(ranks[_bucket(shingles)], kind="stable"), rows)
+    wanted = np.where(100 * n >= percent * (n + 1), n - -(-percent * n // 100) + 1, 0)
+    wanted[n == 0] = 0
+    in_prefix = np.arange(len(rows)) - bounds[rows] < wanted[rows]
+    return _lists(shingles[order][in_prefix], np.append(0, np.cumsum(wanted)))
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Per row: the id of its shingle set, the set's size, its parity bitmap and its rare-first prefix."""
-    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text_col, size))
+    ranks = docs.sparkSession.sparkContext.broadcast(_rarity(docs, text_col, size))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, parities, long_parities, prefixes = [], [], [], [], []
-            for shingles in shingle_sets(batch.column(1), size):
-                n = len(shingles)
-                ids.append(_set_id(shingles))
-                sizes.append(n)
-                parities.append(_parity(shingles, PARITY_WORDS))
-                long_parities.append(_parity(shingles, LONG_WORDS) if n > LONG_SET else np.empty(0, np.int64))
-                frequency = rarity.value[(shingles >> np.uint64(64 - RARITY_BITS)).astype(np.int64)]
-                prefix = n - -(-percent * n // 100) + 1 if n else 0
-                prefixes.append(_signed(shingles[np.argsort(frequency, kind="stable")[:prefix]]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), _lists(parities),
-                 _lists(long_parities), _lists(prefixes)],
-                ["id", "set_id", "n", "parity", "long_parity", "prefix"],
-            )
+            first = 0
+            for shingles, bounds in shingle_sets(batch.column(1), size):
+                n = len(bounds) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, n), _set_ids(shingles, bounds), pa.array(np.diff(bounds), pa.int64()),
+                     _parities(shingles, bounds, PARITY_WORDS), _long_parities(shingles, bounds),
+                     _prefixes(shingles, bounds, ranks.value, percent)],
+                    ["id", "set_id", "n", "parity", "long_parity", "prefix"],
+                )
+                first += n
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, set_id long, n long, parity array<long>, long_parity array<long>, prefix array<long>"
@@ -134,9 +158,8 @@ def _whole_sets(docs: DataFrame, id_col: str, text_col: str, size: int, wanted:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).filter(pa.array(bitmap.value[batch.column(0).to_numpy()]))
-            found = list(shingle_sets(texts, size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(s) for s in found], pa.int64()), _lists([_signed(s) for s in found])], ["set_id", "shingles"])
+            for shingles, bounds in shingle_sets(texts, size):
+                yield pa.RecordBatch.from_arrays([_set_ids(shingles, bounds), _lists(shingles, bounds)], ["set_id", "shingles"])
 
     rows = docs.select(F.col(id_col).alias("id"), text_col).select(slot.alias("slot"), text_col)
     found = rows.mapInArrow(sets, "set_id long, shingles array<long>")
@@ -173,14 +196,17 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     link with nothing and are their own components. Equal texts share a set and link.
     """
     signed = _signatures(docs, id_col, text_col, size, percent)
-    classes = signed.where("n > 0").dropDuplicates(["set_id"])
-    classes = stored(classes, "distinct-sets")
 
     # One shuffle by shingle serves both the grouping and the join back to the group's texts.
-    keys = classes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle")).repartition("shingle")
+    sets = stored(signed.where("size(prefix) > 0").select("set_id", "n", "prefix").dropDuplicates(["set_id"]), "distinct-sets")
+    keys = sets.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    keys = keys.where("set_id IS NOT NULL AND shingle IS NOT NULL").repartition("shingle")
     groups = keys.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min(F.struct("pos", "set_id", "n")).alias("hub")).where("texts > 1")
     members = stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+    met = members.select("set_id").unionByName(members.select("hub.set_id")).distinct()
+    classes = signed.drop("prefix").dropDuplicates(["set_id"]).join(met, "set_id", "left_semi")
+    classes = stored(classes, "sets-that-meet")
 
     hub = F.col("hub")
     to_hubs = members.where(

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18  # small enough for the arrays to stay in the processor's cache
+SLICE_ROWS = 1 << 16
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -46,12 +47,13 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive parts of ``texts`` of a few megabytes each (or one longer text), with their first row."""
+    """Consecutive parts of ``texts`` of some hundred kilobytes each (or one longer text), with their first row."""
     ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0), np.int64))
     first = 0
     while first < len(texts):
         base = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+        last = min(last, first + SLICE_ROWS)
         yield first, texts.slice(first, last - first)
         first = last
 
@@ -79,25 +81,39 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), np.searchsorted(starts, offsets)
 
 
-def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The distinct ``size``-word shingles of each text as sorted 64-bit hashes.
+def by_text(order: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``order`` grouped by the text numbers in ``rows``, in the same order within each text."""
+    return order[np.argsort(rows[order].astype(np.uint16), kind="stable")]  # 16 bits: a linear-time sort
+
+
+def shingles_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every ``size``-word shingle of the texts as a 64-bit hash, with its text's number.
 
     A text with fewer words has its whole word sequence as its one shingle; one without words has none.
     """
+    words, bounds = word_hashes(texts)
+    n_words = np.diff(bounds)
+    rolled = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+    for i in range(size):
+        rolled = rolled * _BASE + words[i : i + len(rolled)]
+    found = np.maximum(n_words - size + 1, 0)
+    rows = np.repeat(np.arange(len(texts)), found)
+    values = rolled[np.arange(len(rows)) + np.repeat(bounds[:-1] - np.cumsum(found) + found, found)]
+
+    short = np.flatnonzero((n_words > 0) & (n_words < size))
+    whole = n_words[short].astype(np.uint64)
+    for i in range(size - 1):
+        longer = n_words[short] > i
+        whole[longer] = whole[longer] * _BASE + words[bounds[short[longer]] + i]
+    return mix(np.append(values, whole)), np.append(rows, short)
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few texts at a time, their distinct shingles, sorted within each text, and where each text's begin."""
     for _, part in slices(texts):
-        words, bounds = word_hashes(part)
-        rolled = np.zeros(max(len(words) - size + 1, 0), np.uint64)
-        for i in range(size):
-            rolled = rolled * _BASE + words[i : i + len(rolled)]
-        rolled = mix(rolled)
-        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-            if b - a >= size:
-                yield np.unique(rolled[a : b - size + 1])
-            elif b > a:
-                whole = np.uint64(b - a)
-                with np.errstate(over="ignore"):
-                    for word in words[a:b]:
-                        whole = whole * _BASE + word
-                yield mix(np.array([whole], np.uint64))
-            else:
-                yield np.empty(0, np.uint64)
+        values, rows = shingles_of(part, size)
+        order = by_text(np.argsort(values), rows)
+        rows, values = rows[order], values[order]
+        new = np.ones(len(rows), bool)
+        new[1:] = (values[1:] != values[:-1]) | (rows[1:] != rows[:-1])
+        yield values[new], np.searchsorted(rows[new], np.arange(len(part) + 1))

@@ -213,5 +213,6 @@ def test_shingle_sets_handle_slices_of_arrow_arrays():
     from starload.llm.text_arrays import shingle_sets
 
     texts = pa.array(["skipped", "a b c d", None, "A B C D"])
-    first, second, third = shingle_sets(texts.slice(1), 3)
+    (shingles, bounds), = shingle_sets(texts.slice(1), 3)
+    first, second, third = np.split(shingles, bounds[1:-1])
     assert len(first) == 2 and len(second) == 0 and (first == third).all()
