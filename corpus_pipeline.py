@@ -17,10 +17,16 @@ from starload.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in a language that the collection declares; empty texts and noise go."""
+    """Documents that their text, declaration or source places in a language of the collection.
+
+    Blank texts go. If no document declares a language there is none to compare with, and all others stay.
+    """
+    profile = learn_profile(docs)
+    if not profile.languages:
+        return docs.where(F.col("text").rlike(r"\S"))
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"),
                        F.col("source").alias("host"), F.lit("").alias("suffix"))
-    languages = identify(rows, learn_profile(docs))
+    languages = identify(rows, profile)
     return without(docs, languages.where("lang IS NULL").withColumnRenamed("id", "doc_id"), "doc_id")
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from starload.llm.components import components
 from starload.llm.decontamination import benchmark_passages
 from starload.llm.exact_dedup import drop_copies, text_groups
@@ -185,6 +186,21 @@ def test_languages_are_told_apart(spark):
     assert {r.lang for r in identify(pages, learn_profile(labelled.limit(0))).collect()} == {None}
 
 
+def test_short_and_unusual_texts_take_the_declared_language(spark):
+    english, german = "the house and the garden of the king ", "der garten und das haus von dem könig ist "
+    number = "8316107434564120 4761598977407687"
+    rows = [(i, english * 20, "en", "a") for i in range(30)] + [(i, german, "de", "b") for i in range(30, 40)]
+    rows += [(50, number, "en", "a"), (51, number, "de", "b"), (52, "A.", "de", "new"), (53, number, None, "b"), (54, number, None, "new2"),
+             (55, " \n ", "en", "a"), (56, "the king " + number, "en", "new")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    pages = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"), F.lit("").alias("suffix"))
+    got = {r.id: r.lang for r in identify(pages, learn_profile(docs.where("doc_id < 50"))).where("id >= 50").collect()}
+    assert got == {50: "en", 51: "de", 52: "de", 53: "de", 54: None, 55: None, 56: "en"}
+    assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {r[0] for r in rows} - {55}
+    undeclared = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert known_language(spark, undeclared, "").count() == len(rows) - 1
+
+
 def test_small_hosts_lean_on_their_domain(spark):
     rows = [("a.bad.example", 0)] * 60 + [("b.bad.example", 1)] + [("good.example", 1)] * 60 + [(None, 1), ("x", None)]
     outcomes = spark.createDataFrame(rows, "host string, good int")
