@@ -24,6 +24,16 @@ class Kind(NamedTuple):
 
 
 CONTEXT_BONUS = 0.4
+#: Characters of an account number, by the country codes it can start with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}+" for length, codes in IBAN_LENGTHS.items()) + r")\b"
 #: In the order in which spans with the same start are listed. The first four always pass the threshold.
 KINDS = (
     Kind("email",
@@ -34,7 +44,7 @@ KINDS = (
          r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])",
          r"[0-9](?:[\x20-]?[0-9]){13}", 0.6, r"card|credit|visa|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", 0.5, r"phone|tel|call|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+\b", r"\b[A-Z]{2}[0-9]{2}[\x20A-Z0-9]", 0.8, r"iban|account|bank"),
+    Kind("iban", IBAN, r"\b[A-Z]{2}[0-9]{2}[\x20A-Z0-9]", 0.8, r"iban|account|bank"),
     Kind("local_phone", r"(?<![\w.+-])\(?0?[0-9]{2,4}\)?[\x20-][0-9]{3,4}[\x20-][0-9]{3,4}(?![\w-])",
          r"[0-9][\x20)-]{1,2}[0-9]{3}", 0.3, r"phone|tel|call|mobile|fax"),
 )

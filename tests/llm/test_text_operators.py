@@ -165,6 +165,14 @@ def test_personal_data_is_checked(spark):
     assert got[5].startswith(place(5, "local_phone", "555-010-9999"))
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    texts = ["GB82WEST12345698765432 Please pay", "GB82 WEST 1234 5698 7654 32 The bank", "DE89370400440532013000 BIC COBADEFF",
+             "DE89370400440532013000 GB82WEST12345698765432", "GB82WEST123456987654321"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_personal_data(df).select("doc_id", span_list(F.col("found")).alias("spans")).collect()}
+    assert got == {0: "iban:0:22", 1: "iban:0:27", 2: "iban:0:22", 3: "iban:0:22,iban:23:45", 4: ""}
+
+
 def test_benchmark_passages_are_found(spark):
     item, other = prose(11, 30), prose(12, 25)
     rows = [(1, prose(13, 50) + " " + item.upper() + " " + prose(14, 50)), (2, prose(15, 200)), (3, None), (4, " ".join(other.split()[:12])),
