@@ -89,20 +89,21 @@ def valid(kind: str, match: Column) -> Column:
 
 
 def proposals(text: Column, kind: Kind) -> Column:
-    """Every match of the kind's pattern: start, end, the match, and the text just before it."""
+    """Every match of the kind's pattern: start, end, the match, and the text just before it, earlier matches included."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     between = F.split(text, kind.pattern, -1)
     steps = F.zip_with(between, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
     steps = F.filter(steps, lambda s: s.match.isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.expr(
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.expr(
         "cast(array() as array<struct<start:int,end:int,match:string,before:string>>)").alias("found"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done.at + F.length(step.gap)
         end = begin + F.length(step.match)
-        span = F.struct(begin.alias("start"), end.alias("end"), step.match.alias("match"),
-                        F.right(step.gap, F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(done.found, span).alias("found"))
+        before = F.right(F.concat(done.tail, F.right(step.gap, F.lit(CONTEXT))), F.lit(CONTEXT))
+        tail = F.right(F.concat(before, F.right(step.match, F.lit(CONTEXT))), F.lit(CONTEXT))
+        span = F.struct(begin.alias("start"), end.alias("end"), step.match.alias("match"), before.alias("before"))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done.found, span).alias("found"))
 
     found = F.aggregate(steps, start, add, lambda done: done.found)
     present = text.contains(kind.hint) if len(kind.hint) == 1 else text.rlike(kind.hint)

@@ -173,6 +173,12 @@ def test_account_numbers_end_at_their_country_s_length(spark):
     assert got == {0: "iban:0:22", 1: "iban:0:27", 2: "iban:0:22", 3: "iban:0:22,iban:23:45", 4: ""}
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    text = "Phone: 020 1234 5678, 020 8765 4321" + " and so on" * 4 + " 020 1111 2222"
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert find_personal_data(df).select(span_list(F.col("found"))).first()[0] == "local_phone:7:20,local_phone:22:35"
+
+
 def test_benchmark_passages_are_found(spark):
     item, other = prose(11, 30), prose(12, 25)
     rows = [(1, prose(13, 50) + " " + item.upper() + " " + prose(14, 50)), (2, prose(15, 200)), (3, None), (4, " ".join(other.split()[:12])),
