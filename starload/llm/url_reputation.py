@@ -4,7 +4,8 @@ Labelled pages give each host a share of good outcomes. A host with few labels s
 is shrunk through beta-binomial priors: the host's towards its registered domain's, the domain's towards
 its suffix's, the suffix's towards the overall share. How strongly each level shrinks is estimated from
 how much the groups of that level differ. A host is blocked when even the upper bound of its posterior
-share of good pages is too low.
+share of good pages is too low. A host without labels is judged by its domain's posterior, else by its
+suffix's, else by the overall one.
 """
 
 from __future__ import annotations
@@ -71,13 +72,8 @@ def _strength(groups: DataFrame, overall: float) -> float:
     return min(max(spread / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Posterior share of good pages per host: ``host, n, mean, lower, upper``.
-
-    ``outcomes`` has ``host`` and ``good`` (0 or 1), one row per labelled page; rows with a null in either
-    are ignored. Only sums per host are shuffled, so a host with most of the pages costs no more than
-    others. An empty table gives an empty result.
-    """
+def _posteriors(outcomes: DataFrame) -> tuple[dict[str, DataFrame], float, int]:
+    """Per level its groups' keys, ``n``, ``weight`` and ``mean``; then the overall share and number of labels."""
     hosts = outcomes.where("host IS NOT NULL AND good IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum("good").cast("double").alias("good"))
     levels = _levels(F.col("host"))
@@ -85,7 +81,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     total = hosts.agg(F.sum("good").alias("good"), F.sum("n").alias("n")).first()
     overall = total["good"] / total["n"] if total["n"] else 0.5
 
-    shrunk = None
+    shrunk, found = None, {}
     for level in LEVELS:
         keys = LEVELS[: LEVELS.index(level) + 1]
         groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -97,9 +93,43 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
         weight = F.col("n") + strength
         shrunk = groups.select(*keys, "n", weight.alias("weight"),
                                ((F.col("good") + strength * F.col("prior")) / weight).alias("mean"))
+        found[level] = shrunk
+    return found, overall, total["n"] or 0
+
+
+def _bounds(z: float) -> tuple[Column, Column]:
+    """Lower and upper bound of a posterior's share."""
     margin = z * F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    return shrunk.select("host", "n", "mean", F.greatest(F.col("mean") - margin, F.lit(0.0)).alias("lower"),
-                         F.least(F.col("mean") + margin, F.lit(1.0)).alias("upper"))
+    return F.greatest(F.col("mean") - margin, F.lit(0.0)), F.least(F.col("mean") + margin, F.lit(1.0))
+
+
+def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+    """Posterior share of good pages per labelled host: ``host, n, mean, lower, upper``.
+
+    ``outcomes`` has ``host`` and ``good`` (0 or 1), one row per labelled page; rows with a null in either
+    are ignored. Only sums per host are shuffled, so a host with most of the pages costs no more than
+    others. An empty table gives an empty result.
+    """
+    posteriors, _, _ = _posteriors(outcomes)
+    lower, upper = _bounds(z)
+    return posteriors["host"].select("host", "n", "mean", lower.alias("lower"), upper.alias("upper"))
+
+
+def reputation_of(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+    """``host, mean, lower, upper`` of every distinct ``host``, labelled or not.
+
+    A host without labelled pages has the posterior of the nearest level above it that has some.
+    """
+    posteriors, overall, n = _posteriors(outcomes)
+    levels = _levels(F.col("host"))
+    rows = hosts.select("host").distinct().select("host", levels["domain"].alias("domain"), levels["suffix"].alias("suffix"))
+    for level in LEVELS:
+        keys = list(LEVELS[: LEVELS.index(level) + 1])
+        rows = rows.join(posteriors[level].select(*keys, F.struct("mean", "weight").alias(f"of_{level}")), keys, "left")
+    whole = F.struct(F.lit(overall).alias("mean"), F.lit(float(n)).alias("weight"))
+    rows = rows.select("host", F.coalesce("of_host", "of_domain", "of_suffix", whole).alias("nearest")).select("host", "nearest.*")
+    lower, upper = _bounds(z)
+    return rows.select("host", "mean", lower.alias("lower"), upper.alias("upper"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], least_good: float = 0.5,
@@ -107,13 +137,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule], lea
     """``id, host, path, rule, verdict`` of every page.
 
     The longest fitting rule decides. Elsewhere the page is blocked when the upper bound of its host's
-    posterior share of good pages is below ``least_good``; hosts without labelled pages, and urls without
-    a host, are allowed. Repeated pages are each judged.
+    posterior share of good pages is below ``least_good``, whether or not the host has labelled pages itself
+    (see ``reputation_of``). Urls without a host are allowed. Repeated pages are each judged.
     """
     host, path = url_parts(F.col(url_col))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     urls = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    bad = host_reputation(outcomes).where(F.col("upper") < least_good).select("host", F.lit(True).alias("bad"))
+    bad = reputation_of(urls.where("host != ''"), outcomes).where(F.col("upper") < least_good).select("host", F.lit(True).alias("bad"))
     return urls.join(bad, "host", "left").select(
         id_col, "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("bad"), "block").otherwise("allow")).alias("verdict"),

@@ -229,6 +229,16 @@ def test_small_hosts_lean_on_their_domain(spark):
                    4: ("", "", None, "allow"), 5: ("a.bad.example", "/ok/1", "bad.example/ok/", "allow")}
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    rows = [("a.bad.example", 0)] * 60 + [("good.example", 1)] * 160 + [("x.poor.test", 0)] * 60
+    outcomes = spark.createDataFrame(rows, "host string, good int")
+    urls = ["http://new.bad.example/", "http://new.good.example/", "http://other.example/", "http://other.test/", "http://un.known/", "none"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, outcomes, []).collect()}
+    assert got == {0: "block", 1: "allow", 2: "allow", 3: "block", 4: "allow", 5: "allow"}
+    assert {r.verdict for r in judge_urls(pages, outcomes.limit(0), []).collect()} == {"allow"}
+
+
 def test_quality_scores_separate_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).upper() + " !!! ###", i % 2) for i in range(200)] + [(200, None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, label int")
