@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.ngram_join import near_copies
+from starload.llm.ngram_join import repeats_of_earlier
 from starload.llm.stored import stored
 
 
@@ -18,14 +18,14 @@ def drop_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80, id_co
     """``id, text, n_lines, n_removed``: each document without the lines that an earlier one matches.
 
     Lines match when the Jaccard similarity of their ``size``-word shingles is at least ``percent`` / 100;
-    of lines connected by matches, the first by document id and line number stays. Lines with fewer words
-    match only the same words, and blank lines are always kept. A null text stays null, with no lines.
+    a line goes only if it matches an earlier one itself, by document id and line number. Lines with fewer
+    words match only the same words, and blank lines are always kept. A null text stays null, with no lines.
     Ids must be unique.
     """
     lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
     lines = lines.select(F.struct("doc", "line").alias("place"), "text")
-    groups = near_copies(lines, size, percent, "place", "text")
-    later = groups.where("place != component_id").groupBy(F.col("place.doc").alias(id_col)).agg(
+    repeats = repeats_of_earlier(lines, size, percent, "place", "text")
+    later = repeats.groupBy(F.col("place.doc").alias(id_col)).agg(
         F.collect_set("place.line").alias("removed"))
     joined = docs.select(id_col, F.split(text_col, "\n").alias("lines")).join(stored(later, "repeated-lines"), id_col, "left")
     kept = F.filter("lines", lambda line, i: F.coalesce(~F.array_contains("removed", i), F.lit(True)))

@@ -253,3 +253,53 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     lowest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("lowest"))
     return rows.join(lowest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id"))
+
+
+def repeats_of_earlier(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
+    """The ids of the rows that are similar to a row with a smaller id, each once.
+
+    Similarity is as in ``near_copies``, but links do not chain: every id returned has a match of its own.
+    Each set is first compared with the likeliest of the first sets that share a prefix shingle with it; only
+    sets that this leaves without a match meet all earlier sets of their groups. Ids must be unique.
+    """
+    signed = _signatures(docs, id_col, text_col, size, percent).where("n > 0")
+    sets = signed.groupBy("set_id").agg(F.min(F.struct("id", "n", "prefix")).alias("first")).select("set_id", "first.*")
+    sets = stored(sets, "first-of-sets")
+    equal = signed.select("id").join(sets.select("id"), "id", "left_anti")
+
+    keys = sets.where("size(prefix) > 0").select("set_id", "id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    keys = keys.where("shingle IS NOT NULL").repartition("shingle")
+    groups = keys.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min(F.struct("id", "set_id", "n", "pos")).alias("hub")).where("texts > 1")
+    members = stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+    met = members.select("id").unionByName(members.select("hub.id")).distinct()
+    classes = stored(signed.drop("prefix").join(met, "id", "left_semi"), "sets-that-meet")
+    marks = classes.select("set_id", "n", "parity")
+    one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
+
+    hub = F.col("hub")
+    to_hubs = members.where(
+        _similar_lengths(F.col("n"), hub["n"], percent)
+        & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
+    ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
+    to_hubs = stored(
+        to_hubs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
+        .where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
+        .select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+    best = stored(to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b")), "best-hubs")
+    matched = similar_pairs(docs, best, classes, id_col, text_col, size, percent).select("a").distinct()
+
+    others = members.where("texts > 2").select("shingle", "set_id", "id", "n", "pos").join(marks.select("set_id", "parity"), "set_id")
+    x = others.join(matched.withColumnRenamed("a", "set_id"), "set_id", "left_anti").alias("x")
+    y, col = others.alias("y"), F.col
+    rest = x.join(y, (
+        (col("x.shingle") == col("y.shingle")) & (col("y.id") < col("x.id"))
+        & _similar_lengths(col("x.n"), col("y.n"), percent)
+        & _enough_left(col("x.n"), col("x.pos"), col("y.n"), col("y.pos"), percent)
+        & _few_differences(col("x.n"), col("x.parity"), col("y.n"), col("y.parity"), percent)
+    )).select(col("x.set_id").alias("a"), col("y.set_id").alias("b"))
+    other_hubs = to_hubs.select("a", "b").join(matched, "a", "left_anti").join(best, ["a", "b"], "left_anti")
+    late = similar_pairs(docs, rest.unionByName(other_hubs).distinct(), classes, id_col, text_col, size, percent)
+    matched = matched.unionByName(late.select("a").distinct()).withColumnRenamed("a", "set_id")
+    return equal.unionByName(sets.join(matched, "set_id", "left_semi").select("id")).withColumnRenamed("id", id_col)

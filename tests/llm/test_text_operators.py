@@ -146,6 +146,23 @@ def test_later_lines_that_match_go(spark):
     assert got == {1: (f"{line}\nfirst", 2, 0), 2: ("\nsecond", 3, 1), 3: (None, 0, 0), 4: ("", 2, 2)}
 
 
+def test_lines_stay_without_an_earlier_match(spark):
+    words = prose(21, 60).split()
+    lines = [" ".join(words[:-6] + ["end"] * 6), " ".join(["start"] * 6 + words[6:]), " ".join(words)]
+    rng = random.Random(6)
+    for _ in range(60):  # a family around the threshold, so that matches chain
+        changed = list(words)
+        for _ in range(rng.randrange(4)):
+            changed[rng.choice([0, 1, 2, 20, 40, 57, 58, 59])] = rng.choice("pqrst") * 3
+        lines.append(" ".join(changed))
+    sets = [shingles(line, 5) for line in lines]
+    kept = [i for i, a in enumerate(sets) if not any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])]
+    assert kept[:2] == [0, 1] and 2 not in kept
+    rows = [(1, "\n".join(lines[:10])), (2, "\n".join(lines[10:]))]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [line for r in got for line in r.text.split("\n") if line] == [lines[i] for i in kept]
+
+
 def test_personal_data_is_checked(spark):
     texts = {
         1: "é👩 write to a.b@mail.example.org or 10.0.0.256, 10.0.0.25",
