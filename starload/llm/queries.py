@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.llm.byte_pairs import decode, encode
 from starload.llm.decontamination import benchmark_passages
 from starload.llm.exact_dedup import text_groups
+from starload.llm.hash_tree import folded, prove, record_hash, siblings
 from starload.llm.language_id import identify, learn_profile
 from starload.llm.line_dedup import drop_repeated_lines
 from starload.llm.ngram_join import near_copies
 from starload.llm.packing import pack
 from starload.llm.personal_data import BASE, find_personal_data, span_list
 from starload.llm.quality_trees import score_quality
+from starload.llm.ranked_search import search
 from starload.llm.token_counts import count_tokens
 from starload.llm.url_reputation import judge_urls, url_parts
 from starload.sources.tables import read_table
@@ -102,3 +105,31 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents most like each benchmark item, by the terms they share."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    rows = decode(encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return rows.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash manifest of all documents, tried on copies of which about half lost their line breaks."""
+    docs = read_table(spark, folder, "documents")
+
+    def leaf(text: Column) -> Column:
+        return record_hash("doc_id", "source", "lang", "n_chars", text)
+
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), leaf(tampered).alias("found"))
+    rows = prove(rows, "leaf", "doc_id", "source", carried=["found"])
+    rows = rows.withColumn("folded_root", folded(F.col("found"), F.col("proof")))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
