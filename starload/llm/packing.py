@@ -8,7 +8,10 @@ queue, so the search is linear in the number of cut positions.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,45 +21,64 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from starload.llm.recent import RecentValues
+from starload.llm.splitting import is_latin, latin_form
+
 SENTENCE_CUT = 4  # penalties, in padding tokens
 FREE_CUT = 24
 FREE_CUT_EVERY = 64  # where no sentence ends for so many tokens, cuts are allowed at this distance
 BLOCK_TOKENS = 1 << 19
-MAX_CHUNKS = 400_000
+MAX_PIECES = 300_000
+#: Byte-level vocabularies write a byte that is no visible Latin-1 character as the next free one from U+0100 on.
+BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class ChunkIds(dict):
-    """Token ids (as little-endian bytes) of space-separated chunks, encoded on first use.
+class WordEncoder:
+    """Encodes texts by a lower-casing word tokenizer, chunk by chunk through caches.
 
-    The tokenizer drops white space and never joins characters across it, so a text's ids are those of
-    its chunks in order.
+    The tokenizer drops white space and never joins characters across it, so a text's ids are those of its
+    chunks between blanks. Chunks of Latin letters, digits and ASCII signs are split here by the tokenizer
+    file's own pattern, and only the pieces' merges are left to the library. The chunks of any other text go
+    to the library whole.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.merges = self.tokenizer.model
+        split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = re.compile(latin_form(split)).findall
+        self.pieces = RecentValues(self.encode_piece, MAX_PIECES)
+        self.simple_chunks = RecentValues(self.join_pieces, MAX_PIECES)
+        self.chunks = RecentValues(self.encode_chunk, MAX_PIECES)
         ends = [self.tokenizer.token_to_id(f"{mark}</w>") for mark in (".", "!", "?")]
         self.sentence_ends = np.array([i for i in ends if i is not None], np.uint32)
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) > MAX_CHUNKS:
-            self.clear()
-        ids = self[chunk] = np.array(
-            self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4"
-        ).tobytes()
-        return ids
+    def encode_piece(self, piece: str) -> bytes:
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(BYTE_CHARS)
+        return array("I", [token.id for token in self.merges.tokenize(piece)]).tobytes()
+
+    def join_pieces(self, chunk: str) -> bytes:
+        pieces = self.pieces
+        return b"".join([pieces[p] for p in self.split(chunk)])
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join([self[c] for c in chunks if c]), "<u4")
+        if is_latin(text) and "<|" not in text:  # which may begin a special token
+            known, chunks = self.simple_chunks, text.lower().split()
+        else:
+            known, chunks = self.chunks, filter(None, text.replace("\n", " ").split(" "))
+        return np.frombuffer(b"".join([known[c] for c in chunks]), "<u4")
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(tokenizer_file: str) -> ChunkIds:
-    return ChunkIds(tokenizer_file)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
 
 
 def cut_positions(documents: list[np.ndarray], sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +168,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, window: int = 40
         return rows, list(waiting)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_ids(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 32
         waiting, size = [], 0
         out_schema = None
