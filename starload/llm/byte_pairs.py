@@ -2,7 +2,8 @@
 
 The pairs of neighbouring tokens in a piece are the leaves of a segment tree, each with its rank and its
 position. The tree's root is then the leftmost pair of the lowest rank. A merge changes three leaves: the
-merged pair, the one after it, which is gone, and the one before it; each costs one walk to the root.
+merged pair's, that of the pair after it, which is gone, and that of the pair before it. One walk from each to
+the root puts the tree right.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from starload.llm.splitting import Splitter
 #: The split rule of the common 50,000-token vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MAX_PIECES = 300_000
-NO_PAIR = 1 << 63  # greater than every pair
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -32,39 +32,43 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     n = len(piece)
     rank = ranks.get
-    leaves = 1 << (n - 1).bit_length()
-    tree = [NO_PAIR] * (2 * leaves)
+    no_pair = n << 32  # a pair is its rank times n plus its position, so the least is the leftmost of the lowest rank
+    tree = [no_pair] * (2 * n)  # node k has the children 2k and 2k + 1; leaves begin at n
     for i in range(n - 1):
         joined = rank(piece[i : i + 2])
         if joined is not None:
-            tree[leaves + i] = joined << 32 | i
-    for i in range(leaves - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+            tree[n + i] = joined * n + i
+    for i in range(n - 1, 0, -1):
+        one, two = tree[2 * i], tree[2 * i + 1]
+        tree[i] = one if one < two else two
 
     end = list(range(1, n + 1))  # of the token that starts at each position
     previous = list(range(-1, n))  # start of the token before it
-    while tree[1] != NO_PAIR:
-        i = tree[1] & 0xFFFFFFFF
+    while tree[1] != no_pair:
+        i = tree[1] % n
         gone = end[i]
         end[i] = after = end[gone]
         previous[after] = i
         joined = rank(piece[i : end[after]]) if after < n else None
-        changes = [(gone, NO_PAIR), (i, NO_PAIR if joined is None else joined << 32 | i)]
+        at, right = i + n, gone + n
+        tree[right] = no_pair
+        tree[at] = no_pair if joined is None else joined * n + i
+        left = at
         if i:
             before = previous[i]
             joined = rank(piece[before:after])
-            changes.append((before, NO_PAIR if joined is None else joined << 32 | before))
-        for at, value in changes:
-            at += leaves
-            tree[at] = value
-            while at > 1:
-                other = tree[at ^ 1]
-                if other < value:
-                    value = other
-                at >>= 1
-                if tree[at] == value:
-                    break
-                tree[at] = value
+            left = before + n
+            tree[left] = no_pair if joined is None else joined * n + before
+        while right > 1:  # the three walks to the root soon meet
+            left, at, right = left >> 1, at >> 1, right >> 1
+            one, two = tree[2 * at], tree[2 * at + 1]
+            tree[at] = one if one < two else two
+            if left != at:
+                one, two = tree[2 * left], tree[2 * left + 1]
+                tree[left] = one if one < two else two
+            if right != at:
+                one, two = tree[2 * right], tree[2 * right + 1]
+                tree[right] = one if one < two else two
 
     ids, i = [], 0
     while i < n:
