@@ -36,7 +36,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def powers(base: np.uint64, size: int) -> np.ndarray:
-    return _powers(int(base), 1 << max(22, (size - 1).bit_length()))
+    return _powers(int(base), 1 << max(18, (size - 1).bit_length()))  # 2**18: most slices
 
 
 def mix(h: np.ndarray) -> np.ndarray:
