@@ -186,6 +186,30 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, id_col:
     return stored(compared.select("a", "b"), "similar-pairs")
 
 
+def _sharing_shingles(keys: DataFrame, hub: list[str]) -> DataFrame:
+    """The rows of ``keys`` whose shingle another set has too, each with its group's size and hub.
+
+    The hub is the group's least row by the columns ``hub``. One shuffle by shingle serves both the grouping
+    and the join back; both sides need the same filters for that.
+    """
+    keys = keys.where("set_id IS NOT NULL AND shingle IS NOT NULL").repartition("shingle")
+    groups = keys.groupBy("shingle").agg(F.count("*").alias("texts"), F.min(F.struct(*hub)).alias("hub")).where("texts > 1")
+    return stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+
+
+def _likely_hubs(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """``a, b, differing``: sets with those of their hubs that lengths, positions and bitmaps do not rule out."""
+    hub = F.col("hub")
+    pairs = members.where(
+        _similar_lengths(F.col("n"), hub["n"], percent)
+        & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
+    ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
+    one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
+    pairs = pairs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
+    likely = pairs.where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
+    return stored(likely.select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: ``id, n_shingles, component_id``.
@@ -197,28 +221,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     """
     signed = _signatures(docs, id_col, text_col, size, percent)
 
-    # One shuffle by shingle serves both the grouping and the join back to the group's texts.
     sets = stored(signed.where("size(prefix) > 0").select("set_id", "n", "prefix").dropDuplicates(["set_id"]), "distinct-sets")
-    keys = sets.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    keys = keys.where("set_id IS NOT NULL AND shingle IS NOT NULL").repartition("shingle")
-    groups = keys.groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min(F.struct("pos", "set_id", "n")).alias("hub")).where("texts > 1")
-    members = stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+    members = _sharing_shingles(sets.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle")), ["pos", "set_id", "n"])
     met = members.select("set_id").unionByName(members.select("hub.set_id")).distinct()
     classes = signed.drop("prefix").dropDuplicates(["set_id"]).join(met, "set_id", "left_semi")
     classes = stored(classes, "sets-that-meet")
-
-    hub = F.col("hub")
-    to_hubs = members.where(
-        _similar_lengths(F.col("n"), hub["n"], percent)
-        & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
-    ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
     marks = classes.select("set_id", "n", "parity")
-    one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
-    to_hubs = stored(
-        to_hubs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
-        .where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
-        .select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+    to_hubs = _likely_hubs(members, marks, percent)
     best = to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
     hub_links = similar_pairs(docs, best, classes, id_col, text_col, size, percent)
     known = stored(components(hub_links), "known-components")
@@ -248,11 +257,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     rest_links = similar_pairs(docs, rest, classes, id_col, text_col, size, percent)
 
     labels = components(hub_links.unionByName(rest_links)).select(F.col("node").alias("set_id"), "component")
-    rows = signed.select("id", "set_id", "n").join(labels, "set_id", "left").select(
-        "id", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component"))
-    lowest = rows.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("lowest"))
-    return rows.join(lowest, "component", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("lowest", "id").alias("component_id"))
+    first = signed.where("n > 0").groupBy("set_id").agg(F.min("id").alias("first"))
+    first = stored(first.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")), "first-of-sets")
+    lowest = stored(first.groupBy("component").agg(F.min("first").alias("lowest")), "first-of-components")
+    owners = stored(first.join(lowest, "component").select("set_id", "lowest"), "components-of-sets")
+    return signed.select("id", "set_id", "n").join(owners, "set_id", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id"))
 
 
 def repeats_of_earlier(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -269,24 +280,11 @@ def repeats_of_earlier(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     equal = signed.select("id").join(sets.select("id"), "id", "left_anti")
 
     keys = sets.where("size(prefix) > 0").select("set_id", "id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    keys = keys.where("shingle IS NOT NULL").repartition("shingle")
-    groups = keys.groupBy("shingle").agg(
-        F.count("*").alias("texts"), F.min(F.struct("id", "set_id", "n", "pos")).alias("hub")).where("texts > 1")
-    members = stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+    members = _sharing_shingles(keys, ["id", "set_id", "n", "pos"])
     met = members.select("id").unionByName(members.select("hub.id")).distinct()
     classes = stored(signed.drop("prefix").join(met, "id", "left_semi"), "sets-that-meet")
     marks = classes.select("set_id", "n", "parity")
-    one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
-
-    hub = F.col("hub")
-    to_hubs = members.where(
-        _similar_lengths(F.col("n"), hub["n"], percent)
-        & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
-    ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
-    to_hubs = stored(
-        to_hubs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
-        .where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
-        .select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+    to_hubs = _likely_hubs(members, marks, percent)
     best = stored(to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b")), "best-hubs")
     matched = similar_pairs(docs, best, classes, id_col, text_col, size, percent).select("a").distinct()
 
