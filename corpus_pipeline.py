@@ -12,7 +12,7 @@ from starload.llm.exact_dedup import drop_copies
 from starload.llm.language_id import identify, learn_profile
 from starload.llm.ngram_join import near_copies
 from starload.llm.packing import pack
-from starload.llm.stored import stored, without
+from starload.llm.stored import stored, temporary_tables, without
 from starload.sources.tables import read_table
 
 
@@ -60,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages over the folder's documents."""
+    """The result of all stages over the folder's documents.
+
+    The tables that a stage writes on its way are deleted when its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with temporary_tables(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir), name)
     return docs
