@@ -13,14 +13,15 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starload.workspace import delete_own_dir, has_data
+from starload.workspace import delete_own_dir, has_data, move_dir
 
 
 class TableExistsError(RuntimeError):
@@ -31,6 +32,10 @@ class SchemaChangeError(RuntimeError):
     """An overwrite would change the stored schema and the caller did not allow it."""
 
 
+class AmbiguousMatchError(RuntimeError):
+    """An update found several source rows for one key."""
+
+
 class ScalarTooManyRowsError(RuntimeError):
     """A scalar query meant to return at most one row returned more."""
 
@@ -137,6 +142,46 @@ def switch_location(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"REFRESH TABLE {table}")
 
 
+def switch_locations(spark: SparkSession, locations: Mapping[str, str]) -> None:
+    """Point every table at its new directory, in order; if one cannot be switched, none is."""
+    before = {table: table_location(spark, table) for table in locations}
+    try:
+        for table, location in locations.items():
+            switch_location(spark, table, location)
+    except Exception:
+        for table, location in before.items():
+            switch_location(spark, table, location)
+        raise
+
+
+@contextmanager
+def replaced_directories(spark: SparkSession, new: Mapping[str, str], keep: Mapping[str, str]) -> Iterator[None]:
+    """Move staged directories into the places of others, whose old contents move to ``keep``.
+
+    Both mappings have the replaced paths as keys. Nothing is copied or deleted. If a move or the block fails,
+    every directory returns to where it was.
+    """
+    moves: list[tuple[str, str]] = []
+
+    def move(source: str, target: str) -> None:
+        move_dir(spark, source, target)
+        moves.append((source, target))
+
+    try:
+        for path, staged in new.items():
+            if has_data(spark, path):
+                move(path, keep[path])
+            move(staged, path)
+            spark.catalog.refreshByPath(path)
+        yield
+    except Exception:
+        for source, target in reversed(moves):
+            move_dir(spark, target, source)
+        for path in new:
+            spark.catalog.refreshByPath(path)
+        raise
+
+
 def replace_table_rows(spark: SparkSession, table: str, df: DataFrame, fmt: str = "parquet", tag: str | None = None) -> str:
     """Staged replacement: write ``df`` beside the table, then point the table at the new directory.
 
@@ -240,3 +285,19 @@ def update_from_scalar(spark: SparkSession, table: str, column: str, scalar: Dat
     value = checked_scalar(scalar)
     current = spark.table(table)
     replace_table_rows(spark, table, current.withColumn(column, value), fmt)
+
+
+def matched_update(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``MERGE ... WHEN MATCHED THEN UPDATE``: ``target`` with ``columns`` taken from the source row of equal keys.
+
+    A null key matches nothing, and a null in the source keeps the target's value. Rows are neither added nor
+    lost: a source with two rows for one key fails before anything is written.
+    """
+    named = source.select(*[F.col(k) for k in keys], *[F.col(c).alias(f"__new_{c}") for c in columns])
+    named = named.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+    if not named.groupBy(*keys).count().where("count > 1").isEmpty():
+        raise AmbiguousMatchError(f"several source rows for one {', '.join(keys)}")
+    joined = target.join(named, list(keys), "left")
+    types = dict(zip(target.columns, [f.dataType for f in target.schema.fields]))
+    return joined.select(*[
+        F.coalesce(F.col(f"__new_{c}").cast(types[c]), F.col(c)).alias(c) if c in columns else F.col(c) for c in target.columns])

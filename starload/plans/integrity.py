@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.calendar import date_dimension
 from starload.plans.dimensions import build_ownership_fact, build_profile_dimension, build_sets_dimension
+from starload.plans.loads import Warehouse
 from starload.sources.tables import read_day
 
 
@@ -40,6 +41,13 @@ def star_integrity(fact: DataFrame, sets: DataFrame, profile: DataFrame, calenda
     return reduce(DataFrame.unionByName, checks)
 
 
+def warehouse_integrity(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The links of a loaded warehouse, named by the fact's columns. Sets that left the catalogue stay in the fact,
+    so their numbers match no dimension row."""
+    fact, sets, profile, calendar = (spark.table(wh.table(t)) for t in ("OwnedSets", "Sets", "Profile", "Date"))
+    return star_integrity(fact, sets, profile, calendar).withColumn("link", F.split_part("link", F.lit(" "), F.lit(1)))
+
+
 def star_integrity_check(spark: SparkSession, folder: str, day="2025-01-02") -> DataFrame:
     """The links of the first load of ``day``: the fact, Sets and Profile of that day and the calendar."""
     fact = build_ownership_fact(read_day(spark, folder, "collection_pages", day))

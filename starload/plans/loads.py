@@ -7,16 +7,18 @@ Layout of a warehouse (all paths are arguments):
 * ``root/cleansed`` – directories of the four warehouse tables, registered in the session catalog as
   ``<database>.Sets``, ``.Profile``, ``.Date`` and ``.OwnedSets``, plus the load log ``.LoadLog``.
 
+* ``root/replaced`` – curated copies that later loads replaced, by load.
+
 A daily load writes new versions of all four tables beside the current ones and only then points the
 catalog at them, the fact last. The fact's directory is tagged with its run date, so the fact table's
-own location records the last day applied; a restart reads it back and continues after it.
+own location records the last day applied; a restart reads it back and continues after it. The load log
+keeps where each load left the tables, so that loads can be undone (see ``corrections``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,11 +35,13 @@ from starload.plans.dimensions import (
 from starload.plans.ingest import MissingInputError, curated_path, ingest_datasets, probe_arrivals
 from starload.schemas import LOAD_INPUTS, SOURCE_FORMATS
 from starload.sources.landing import dataset_dirs
-from starload.workspace import delete_own_dir, has_data, new_scratch_dir
+from starload.workspace import has_data
 
 TABLES = ("Sets", "Profile", "Date", "OwnedSets")
 FACT_KEY = ["user_id", "set_num"]
 NEW_FACT_PRICE = 0
+LOG_SCHEMA = ("run_date date, status string, missing array<string>, logged_at timestamp, "
+              "tables map<string,string>, replaced string")
 
 
 @dataclass(frozen=True)
@@ -59,6 +63,10 @@ class Warehouse:
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def new_folder(self, kind: str, day) -> str:
+        """A folder that no other load uses, for what a load of ``day`` stages or replaces."""
+        return f"{self.root.rstrip('/')}/{kind}/{_date(day).isoformat()}~{uuid.uuid4().hex[:8]}"
+
     def first_location(self, name: str, tag: str) -> str:
         return f"{self.root.rstrip('/')}/cleansed/{name}.v{tag}~{uuid.uuid4().hex[:8]}"
 
@@ -73,10 +81,10 @@ def _require(found, day) -> None:
         raise MissingInputError(f"no file for {', '.join(missing)} on {_date(day).isoformat()}")
 
 
-def _log(spark: SparkSession, wh: Warehouse, day, status: str, missing: list[str]) -> None:
-    row = spark.createDataFrame(
-        [(_date(day), status, missing)], "run_date date, status string, missing array<string>"
-    ).withColumn("logged_at", F.current_timestamp())
+def log_load(spark: SparkSession, wh: Warehouse, day, status: str, missing: list[str] = (), replaced: str | None = None) -> None:
+    """Note what became of ``day``; for a load also where it left the tables and put the curated copies it replaced."""
+    tables = {name: TB.table_location(spark, wh.table(name)) for name in TABLES} if status == "loaded" else None
+    row = spark.createDataFrame([(_date(day), status, list(missing), dt.datetime.now(), tables, replaced)], LOG_SCHEMA)
     row.write.insertInto(wh.table("LoadLog"))
 
 
@@ -106,40 +114,50 @@ def full_load(spark: SparkSession, wh: Warehouse, run_date="2025-01-02",
         if has_data(spark, wh.curated(source, dataset)):
             raise TB.TableExistsError(f"a table already exists at {wh.curated(source, dataset)}")
     landed = stage_landed(spark, wh, day, expected, found)
-    created, copied = [], []
+    created = []
     try:
         create_warehouse(spark, wh, landed, day, calendar_start, calendar_end, created)
-        for source, dataset in sorted(expected):
-            copied.append(wh.curated(source, dataset))
-            TB.write_create_only(landed(source, dataset), copied[-1], wh.fmt)
+        with TB.replaced_directories(spark, {wh.curated(*d): landed.path(*d) for d in sorted(expected)}, keep={}):
+            pass
     except Exception:
         # Only what this run made is taken back, so that the load can be run again.
         for name in created:
             spark.sql(f"DROP TABLE IF EXISTS {wh.table(name)}")
-        for path in copied:
-            delete_own_dir(spark, path)
         raise
-    _log(spark, wh, day, "loaded", [])
+    log_load(spark, wh, day, "loaded")
     return spark.table(wh.table("OwnedSets"))
 
 
-def stage_landed(spark: SparkSession, wh: Warehouse, day, expected, found) -> Callable[[str, str], DataFrame]:
-    """Typed copies of the day's landed datasets in a scratch folder, as a function of source and dataset.
+def stage_landed(spark: SparkSession, wh: Warehouse, day, expected, found) -> StagedCopies:
+    """Typed copies of the day's landed datasets in a folder of their own, as a function of source and dataset.
 
     A damaged input fails here, before any curated or warehouse table has changed.
     """
-    staging = new_scratch_dir(spark, "landed")
+    staging = wh.new_folder("staged", day)
     ingest_datasets(spark, wh.raw_root, staging, day, expected, "fail", replace=False, fmt=wh.fmt,
                     found=found, count_rows=False)
-    return lambda source, dataset: spark.read.format(wh.fmt).load(curated_path(staging, source, dataset))
+    return StagedCopies(spark, staging, wh.fmt)
+
+
+@dataclass(frozen=True)
+class StagedCopies:
+    spark: SparkSession
+    root: str
+    fmt: str
+
+    def path(self, source: str, dataset: str) -> str:
+        return curated_path(self.root, source, dataset)
+
+    def __call__(self, source: str, dataset: str) -> DataFrame:
+        return self.spark.read.format(self.fmt).load(self.path(source, dataset))
 
 
-def create_warehouse(spark: SparkSession, wh: Warehouse, landed: Callable[[str, str], DataFrame], day: dt.date,
+def create_warehouse(spark: SparkSession, wh: Warehouse, landed: StagedCopies, day: dt.date,
                      calendar_start, calendar_end, created: list[str]) -> None:
     """Create the four tables and the load log from the day's datasets, noting each in ``created``."""
     tag = day.isoformat()
     sets = build_sets_dimension(landed("Catalog", "Sets"), landed("Catalog", "Themes"))
-    log = spark.createDataFrame([], "run_date date, status string, missing array<string>, logged_at timestamp")
+    log = spark.createDataFrame([], LOG_SCHEMA)
     tables = {
         "Sets": sets,
         "Profile": build_profile_dimension(landed("Users", "Profile")),
@@ -174,22 +192,23 @@ def fact_defaults(day) -> dict[str, Column]:
     }
 
 
-def incremental_load(spark: SparkSession, wh: Warehouse, run_date, calendar_start=DEFAULT_START,
+def incremental_load(spark: SparkSession, wh: Warehouse, run_date=None, calendar_start=DEFAULT_START,
                      found=None) -> DataFrame:
-    """Daily load for ``run_date``.
+    """Daily load for ``run_date``, today by default.
 
     1. The four inputs must exist under the zero-padded path of the day, or nothing changes.
-    2. The day's Sets, Themes, Profile and owned sets are copied to a scratch folder, schemas checked.
+    2. The day's Sets, Themes, Profile and owned sets are staged as typed copies, schemas checked.
     3. New versions of Sets, Profile and Date (ending at the run date) are staged.
     4. The fact keeps every row; each element of the day whose (user_id, set_num) matches no fact row is
        added once per occurrence with Date = run date and Price 0.00 (a null set number never matches).
        Every row is then stamped with Profile_ID. The merge and the stamp are one staged rewrite.
-    5. The curated copies are replaced and the catalog is pointed at the staged versions, the fact last.
+    5. The staged copies move into the places of the curated ones, and the catalog is pointed at the staged
+       versions, the fact last.
 
-    A failure before the last step leaves every curated and warehouse table as it was. Loading a day older
+    A failure at any point leaves every curated and warehouse table as it was. Loading a day older
     than the last one does not move the recorded day back.
     """
-    day = _date(run_date)
+    day = _date(run_date or dt.date.today())
     if found is None:
         found = probe_arrivals(spark, wh.raw_root, [day], LOAD_INPUTS)[day]
     _require(found, day)
@@ -214,11 +233,11 @@ def incremental_load(spark: SparkSession, wh: Warehouse, run_date, calendar_star
         "Date": TB.stage_rows(spark, wh.table("Date"), calendar, wh.fmt, tag),
         "OwnedSets": TB.stage_rows(spark, wh.table("OwnedSets"), merged, wh.fmt, tag),
     }
-    for source, dataset in LOAD_INPUTS:
-        TB.write_overwrite(landed(source, dataset), wh.curated(source, dataset), wh.fmt)
-    for name in TABLES:
-        TB.switch_location(spark, wh.table(name), staged[name])
-    _log(spark, wh, day, "loaded", [])
+    replaced = wh.new_folder("replaced", day)
+    with TB.replaced_directories(spark, {wh.curated(*d): landed.path(*d) for d in LOAD_INPUTS},
+                                 {wh.curated(*d): curated_path(replaced, *d) for d in LOAD_INPUTS}):
+        TB.switch_locations(spark, {wh.table(name): staged[name] for name in TABLES})
+    log_load(spark, wh, day, "loaded", replaced=replaced)
     return spark.table(wh.table("OwnedSets"))
 
 
@@ -248,7 +267,7 @@ def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_af
     for day in days:
         missing = [f"{a.source}/{a.dataset}" for a in found[day] if not a.present]
         if missing:
-            _log(spark, wh, day, "skipped", missing)
+            log_load(spark, wh, day, "skipped", missing)
         else:
             incremental_load(spark, wh, day, found=found[day])
     return spark.table(wh.table("OwnedSets"))

@@ -35,11 +35,13 @@ def scan_csv(
     schema: T.StructType | None = None,
     root: str | None = None,
     multi_line: bool = False,
+    infer: bool = True,
 ) -> DataFrame:
     """Read CSV with a header.
 
     With a ``schema`` the header is checked against it (``enforceSchema=false``: a reordered file fails
-    instead of silently swapping columns); without one, types are inferred. Doubled quotes are the escape,
+    instead of silently swapping columns); without one, types are inferred, or with ``infer=False`` every
+    column stays text. Doubled quotes are the escape,
     blanks are kept, an empty unquoted field is null and ``""`` is an empty string. With ``root`` the rows
     get ``load_date`` and ``file_path`` from their location.
     """
@@ -55,7 +57,7 @@ def scan_csv(
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(infer).lower())
     df = reader.csv(_as_list(files))
     if root is not None:
         df = with_landing_columns(df, spark, root)

@@ -82,3 +82,14 @@ def delete_own_dir(spark: SparkSession, path: str) -> None:
     fs, hpath = _jvm_path(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def move_dir(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a directory; ``target`` must not exist yet. Rows are not copied."""
+    fs, source = _jvm_path(spark, path)
+    _, destination = _jvm_path(spark, target)
+    if fs.exists(destination):
+        raise FileExistsError(f"{target} exists already")
+    fs.mkdirs(destination.getParent())
+    if not fs.rename(source, destination):
+        raise OSError(f"could not move {path} to {target}")
