@@ -28,7 +28,7 @@ SENTENCE_CUT = 4  # penalties, in padding tokens
 FREE_CUT = 24
 FREE_CUT_EVERY = 64  # where no sentence ends for so many tokens, cuts are allowed at this distance
 BLOCK_TOKENS = 1 << 19
-MAX_PIECES = 300_000
+MAX_PIECES, MAX_CHUNKS = 150_000, 60_000  # kept by every Python worker, in up to two generations
 #: Byte-level vocabularies write a byte that is no visible Latin-1 character as the next free one from U+0100 on.
 BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 PIECE_SCHEMA = "start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -51,8 +51,8 @@ class WordEncoder:
         split = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = re.compile(latin_form(split)).findall
         self.pieces = RecentValues(self.encode_piece, MAX_PIECES)
-        self.simple_chunks = RecentValues(self.join_pieces, MAX_PIECES)
-        self.chunks = RecentValues(self.encode_chunk, MAX_PIECES)
+        self.simple_chunks = RecentValues(self.join_pieces, MAX_CHUNKS)
+        self.chunks = RecentValues(self.encode_chunk, MAX_CHUNKS)
         ends = [self.tokenizer.token_to_id(f"{mark}</w>") for mark in (".", "!", "?")]
         self.sentence_ends = np.array([i for i in ends if i is not None], np.uint32)
 
