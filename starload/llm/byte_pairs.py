@@ -22,7 +22,7 @@ from starload.llm.splitting import Splitter
 
 #: The split rule of the common 50,000-token vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_PIECES = 300_000
+MAX_PIECES = 200_000
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
