@@ -186,28 +186,29 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, classes: DataFrame, id_col:
     return stored(compared.select("a", "b"), "similar-pairs")
 
 
-def _sharing_shingles(keys: DataFrame, hub: list[str]) -> DataFrame:
+def _sharing_shingles(keys: DataFrame, hub: list[str], key: str) -> DataFrame:
     """The rows of ``keys`` whose shingle another set has too, each with its group's size and hub.
 
-    The hub is the group's least row by the columns ``hub``. One shuffle by shingle serves both the grouping
-    and the join back; both sides need the same filters for that.
+    ``key`` names the column that identifies a set. The hub is the group's least row by the columns ``hub``.
+    One shuffle by shingle serves both the grouping and the join back; both sides need the same filters for that.
     """
-    keys = keys.where("set_id IS NOT NULL AND shingle IS NOT NULL").repartition("shingle")
+    keys = keys.where(f"{key} IS NOT NULL AND shingle IS NOT NULL").repartition("shingle")
     groups = keys.groupBy("shingle").agg(F.count("*").alias("texts"), F.min(F.struct(*hub)).alias("hub")).where("texts > 1")
-    return stored(keys.join(groups, "shingle").where("set_id != hub.set_id"), "shared-shingles")
+    return stored(keys.join(groups, "shingle").where(f"{key} != hub.{key}"), "shared-shingles")
 
 
-def _likely_hubs(members: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+def _likely_hubs(members: DataFrame, marks: DataFrame, percent: int, key: str) -> DataFrame:
     """``a, b, differing``: sets with those of their hubs that lengths, positions and bitmaps do not rule out."""
     hub = F.col("hub")
     pairs = members.where(
         _similar_lengths(F.col("n"), hub["n"], percent)
         & _enough_left(F.col("n"), F.col("pos"), hub["n"], hub["pos"], percent)
-    ).select(F.col("set_id").alias("a"), hub["set_id"].alias("b")).distinct()
+    ).select(F.col(key).alias("one"), hub[key].alias("two")).distinct()
     one, two = (marks.select(*[F.col(c).alias(f"{c}_{s}") for c in marks.columns]) for s in "ab")
-    pairs = pairs.join(one, F.col("a") == F.col("set_id_a")).join(two, F.col("b") == F.col("set_id_b"))
+    pairs = pairs.join(one, F.col("one") == F.col(f"{key}_a")).join(two, F.col("two") == F.col(f"{key}_b"))
     likely = pairs.where(_few_differences(F.col("n_a"), F.col("parity_a"), F.col("n_b"), F.col("parity_b"), percent))
-    return stored(likely.select("a", "b", _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
+    return stored(likely.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"),
+                                _differing(F.col("parity_a"), F.col("parity_b")).alias("differing")), "hub-pairs")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -222,12 +223,12 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str =
     signed = _signatures(docs, id_col, text_col, size, percent)
 
     sets = stored(signed.where("size(prefix) > 0").select("set_id", "n", "prefix").dropDuplicates(["set_id"]), "distinct-sets")
-    members = _sharing_shingles(sets.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle")), ["pos", "set_id", "n"])
+    members = _sharing_shingles(sets.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle")), ["pos", "set_id", "n"], "set_id")
     met = members.select("set_id").unionByName(members.select("hub.set_id")).distinct()
     classes = signed.drop("prefix").dropDuplicates(["set_id"]).join(met, "set_id", "left_semi")
     classes = stored(classes, "sets-that-meet")
     marks = classes.select("set_id", "n", "parity")
-    to_hubs = _likely_hubs(members, marks, percent)
+    to_hubs = _likely_hubs(members, marks, percent, "set_id")
     best = to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b"))
     hub_links = similar_pairs(docs, best, classes, id_col, text_col, size, percent)
     known = stored(components(hub_links), "known-components")
@@ -279,16 +280,16 @@ def repeats_of_earlier(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     sets = stored(sets, "first-of-sets")
     equal = signed.select("id").join(sets.select("id"), "id", "left_anti")
 
-    keys = sets.where("size(prefix) > 0").select("set_id", "id", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    members = _sharing_shingles(keys, ["id", "set_id", "n", "pos"])
+    keys = sets.where("size(prefix) > 0").select("id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    members = _sharing_shingles(keys, ["id", "n", "pos"], "id")
     met = members.select("id").unionByName(members.select("hub.id")).distinct()
     classes = stored(signed.drop("prefix").join(met, "id", "left_semi"), "sets-that-meet")
-    marks = classes.select("set_id", "n", "parity")
-    to_hubs = _likely_hubs(members, marks, percent)
+    marks = classes.select("id", "set_id", "n", "parity")
+    to_hubs = _likely_hubs(members, marks, percent, "id")
     best = stored(to_hubs.groupBy("a").agg(F.min_by("b", F.struct("differing", "b")).alias("b")), "best-hubs")
     matched = similar_pairs(docs, best, classes, id_col, text_col, size, percent).select("a").distinct()
 
-    others = members.where("texts > 2").select("shingle", "set_id", "id", "n", "pos").join(marks.select("set_id", "parity"), "set_id")
+    others = members.where("texts > 2").select("shingle", "id", "n", "pos").join(marks.drop("n"), "id")
     x = others.join(matched.withColumnRenamed("a", "set_id"), "set_id", "left_anti").alias("x")
     y, col = others.alias("y"), F.col
     rest = x.join(y, (
