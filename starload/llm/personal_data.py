@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 CONTEXT = 40  # characters before a span that are searched for context words
 THRESHOLD = 0.5
+GROUP = 128  # spans collected at a time
+SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 
 
 class Kind(NamedTuple):
@@ -94,8 +96,15 @@ def proposals(text: Column, kind: Kind) -> Column:
     between = F.split(text, kind.pattern, -1)
     steps = F.zip_with(between, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
     steps = F.filter(steps, lambda s: s.match.isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.expr(
-        "cast(array() as array<struct<start:int,end:int,match:string,before:string>>)").alias("found"))
+
+    def grouped(found: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(GROUP))
+        return F.transform(firsts, lambda i: F.slice(found, i, GROUP))
+
+    groups = F.transform(F.array(steps), grouped)[0]  # an array of one, so that the matches are found once only
+
+    def state(at: Column, tail: Column, found: Column) -> Column:
+        return F.struct(at.alias("at"), tail.alias("tail"), found.alias("found"))
 
     def add(done: Column, step: Column) -> Column:
         begin = done.at + F.length(step.gap)
@@ -103,9 +112,15 @@ def proposals(text: Column, kind: Kind) -> Column:
         before = F.right(F.concat(done.tail, F.right(step.gap, F.lit(CONTEXT))), F.lit(CONTEXT))
         tail = F.right(F.concat(before, F.right(step.match, F.lit(CONTEXT))), F.lit(CONTEXT))
         span = F.struct(begin.alias("start"), end.alias("end"), step.match.alias("match"), before.alias("before"))
-        return F.struct(end.alias("at"), tail.alias("tail"), F.array_append(done.found, span).alias("found"))
+        return state(end, tail, F.array_append(done.found, span))
+
+    # Appending copies a list, so spans are collected in short lists that are joined at the end.
+    def add_group(done: Column, group: Column) -> Column:
+        part = F.aggregate(group, state(done.at, done.tail, F.expr(f"cast(array() as {SPANS})")), add)
+        return F.transform(F.array(part), lambda p: state(p.at, p.tail, F.array_append(done.found, p.found)))[0]
 
-    found = F.aggregate(steps, start, add, lambda done: done.found)
+    start = state(F.lit(0), F.lit(""), F.expr(f"cast(array() as array<{SPANS}>)"))
+    found = F.aggregate(groups, start, add_group, lambda done: F.flatten(done.found))
     present = text.contains(kind.hint) if len(kind.hint) == 1 else text.rlike(kind.hint)
     return F.when(present, found)
 
