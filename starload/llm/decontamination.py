@@ -1,9 +1,10 @@
 """Finding benchmark passages in documents.
 
-A window of a document, as long as a benchmark item, is laid wherever the two share a shingle (without one
-they cannot be similar). Windows and items get SimHash fingerprints, which meet on blocks of bits: two
-fingerprints within the radius agree in at least one of ``RADIUS + 1`` blocks. Pairs within the radius are
-then compared exactly, each shingle weighing as often as it occurs. All steps are Spark SQL functions.
+Shared shingles, not fingerprints, decide where a document is looked at: a window as long as a benchmark
+item is laid wherever the two share one (without one they cannot be similar). Windows and items get SimHash
+fingerprints, which meet on blocks of bits: two fingerprints within the radius agree in at least one of
+``RADIUS + 1`` blocks. Pairs within the radius are then compared exactly, each shingle weighing as often as it
+occurs. All steps are Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -72,8 +73,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 5, per
     places = items.select("item_id", F.size("of_item").alias("n"), F.posexplode("of_item").alias("at", "shingle"))
     small = places.count() <= MOST_BROADCAST
 
-    texts = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
-    texts = texts.select("id", shingles("words", size).alias("of_text"))
+    def split(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("words", words(F.col("text"))).withColumn("of_text", shingles("words", size)).drop("text", "words")
+
+    whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = split(whole)
     # The outer form keeps the planner from adding a filter that splits the text again for every word.
     found = texts.select("id", F.posexplode_outer("of_text").alias("pos", "shingle"))
     found = found.join(F.broadcast(places) if small else places, "shingle")
@@ -81,7 +85,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 5, per
     windows = stored(found.select("id", "item_id", "n", start.alias("start")).distinct(), "benchmark-windows")
 
     named = windows.groupBy("id").agg(F.collect_set(F.struct("item_id", "start", "n")).alias("windows"))
-    laid = texts.join(named, "id").select("id", "of_text", F.explode("windows").alias("w")).select(
+    laid = split(whole.join(named, "id")).select(  # only the documents with windows are split again
+        "id", "of_text", F.explode("windows").alias("w")).select(
         "id", "w.item_id", "w.start", F.slice("of_text", F.col("w.start") + 1, F.col("w.n")).alias("of_window"))
     laid = stored(laid.withColumn("print_window", simhash(F.col("of_window"))), "benchmark-prints")
 
