@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from starload.operators import tables as TB
 from starload.operators.calendar import DEFAULT_START, date_dimension
-from starload.plans.dimensions import ownership_rows
 from starload.plans.ingest import MissingInputError, curated_path, probe_arrivals
-from starload.plans.loads import FACT_KEY, TABLES, Warehouse, fact_defaults, last_loaded_day, log_load, stage_landed, stamp_profiles
+from starload.plans.loads import TABLES, Warehouse, fact_defaults, last_loaded_day, log_load, stage_landed, stamp_owners
 from starload.schemas import LOAD_INPUTS
 from starload.workspace import has_data
 
@@ -53,13 +52,15 @@ def backfill_day(spark: SparkSession, wh: Warehouse, day) -> DataFrame:
     missing = [f"{a.source}/{a.dataset}" for a in found if not a.present]
     if missing:
         raise MissingInputError(f"no file for {', '.join(missing)} on {day}")
-    listed = ownership_rows(stage_landed(spark, wh, day, LOAD_INPUTS, found)("Users", "Sets"))
+    landed = stage_landed(spark, wh, day, LOAD_INPUTS, found)
+    if wh.owner is not None:
+        TB.checked_scalar(landed("Users", "Profile").select("user_id"))
 
     before = fact.where(F.col("Date").isNull() | (F.col("Date") < F.lit(day)))
-    fresh = TB.new_rows_for_merge(before, listed, FACT_KEY, fact_defaults(day)).select(*fact.columns)
-    restated = fresh.select(*FACT_KEY).where("set_num IS NOT NULL").distinct()
-    kept = fact.join(restated, FACT_KEY, "left_anti").select(*fact.columns)
-    merged = kept.unionByName(stamp_profiles(fresh, spark.table(wh.table("Profile"))))
+    fresh = TB.new_rows_for_merge(before, landed.owned(), wh.fact_key, fact_defaults(day)).select(*fact.columns)
+    restated = fresh.select(*wh.fact_key).where("set_num IS NOT NULL").distinct()
+    kept = fact.join(restated, wh.fact_key, "left_anti").select(*fact.columns)
+    merged = kept.unionByName(stamp_owners(wh, fresh, spark.table(wh.table("Profile"))))
     TB.replace_table_rows(spark, wh.table("OwnedSets"), merged, wh.fmt, last_loaded_day(spark, wh).isoformat())
     log_load(spark, wh, day, "loaded")
     return spark.table(wh.table("OwnedSets"))
@@ -111,7 +112,9 @@ def price_from_purchases(spark: SparkSession, wh: Warehouse, purchases: DataFram
     """
     last = last_loaded_day(spark, wh)
     fact = spark.table(wh.table("OwnedSets"))
-    priced = TB.matched_update(fact, first_records(purchases), FACT_KEY, ["Price", "Date"])
+    if wh.owner is not None:
+        purchases = purchases.where(F.col("user_id") == wh.owner)
+    priced = TB.matched_update(fact, first_records(purchases), wh.fact_key, ["Price", "Date"])
     staged = TB.stage_rows(spark, wh.table("OwnedSets"), priced, wh.fmt, last.isoformat())
     low, high = spark.read.format(wh.fmt).load(staged).agg(F.min("Date"), F.max("Date")).first()
     start, end = min(_as_date(calendar_start), low or last), max(last, high or last)

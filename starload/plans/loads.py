@@ -13,6 +13,9 @@ A daily load writes new versions of all four tables beside the current ones and
 catalog at them, the fact last. The fact's directory is tagged with its run date, so the fact table's
 own location records the last day applied; a restart reads it back and continues after it. The load log
 keeps where each load left the tables, so that loads can be undone (see ``corrections``).
+
+A warehouse may be kept for a single owner: it takes only that owner's profile and pages, its fact has no
+``user_id``, and a day on which the owner has several profile rows is not loaded.
 """
 
 from __future__ import annotations
@@ -46,12 +49,18 @@ LOG_SCHEMA = ("run_date date, status string, missing array<string>, logged_at ti
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where a warehouse's landing zone, curated copies and tables live, and its catalog database."""
+    """Where a warehouse's landing zone, curated copies and tables live, its catalog database, and its only owner, if any."""
 
     raw_root: str
     root: str
     database: str
     fmt: str = "parquet"
+    owner: int | None = None
+
+    @property
+    def fact_key(self) -> list[str]:
+        """The columns by which a landed element is known to the fact already."""
+        return FACT_KEY if self.owner is None else ["set_num"]
 
     @property
     def curated_root(self) -> str:
@@ -136,7 +145,7 @@ def stage_landed(spark: SparkSession, wh: Warehouse, day, expected, found) -> St
     staging = wh.new_folder("staged", day)
     ingest_datasets(spark, wh.raw_root, staging, day, expected, "fail", replace=False, fmt=wh.fmt,
                     found=found, count_rows=False)
-    return StagedCopies(spark, staging, wh.fmt)
+    return StagedCopies(spark, staging, wh.fmt, wh.owner)
 
 
 @dataclass(frozen=True)
@@ -144,12 +153,18 @@ class StagedCopies:
     spark: SparkSession
     root: str
     fmt: str
+    owner: int | None = None
 
     def path(self, source: str, dataset: str) -> str:
         return curated_path(self.root, source, dataset)
 
     def __call__(self, source: str, dataset: str) -> DataFrame:
-        return self.spark.read.format(self.fmt).load(self.path(source, dataset))
+        rows = self.spark.read.format(self.fmt).load(self.path(source, dataset))
+        return rows if self.owner is None or source != "Users" else rows.where(F.col("user_id") == self.owner)
+
+    def owned(self) -> DataFrame:
+        """The day's owned sets in the columns of the fact's key."""
+        return ownership_rows(self("Users", "Sets"), keep=("user_id",) if self.owner is None else ())
 
 
 def create_warehouse(spark: SparkSession, wh: Warehouse, landed: StagedCopies, day: dt.date,
@@ -162,7 +177,7 @@ def create_warehouse(spark: SparkSession, wh: Warehouse, landed: StagedCopies, d
         "Sets": sets,
         "Profile": build_profile_dimension(landed("Users", "Profile")),
         "Date": date_dimension(spark, calendar_start, calendar_end),
-        "OwnedSets": ownership_rows(landed("Users", "Sets")),
+        "OwnedSets": landed.owned(),
         "LoadLog": log,
     }
     for name, rows in tables.items():
@@ -184,6 +199,16 @@ def stamp_profiles(fact: DataFrame, profiles_day: DataFrame) -> DataFrame:
     ).select(*fact.columns)
 
 
+def stamp_owners(wh: Warehouse, fact: DataFrame, profiles_day: DataFrame) -> DataFrame:
+    """``stamp_profiles``, or for a single owner's warehouse the owner's one profile row of the day on every row.
+
+    Several profile rows of the owner fail here, before any table has changed.
+    """
+    if wh.owner is None:
+        return stamp_profiles(fact, profiles_day)
+    return fact.withColumn("Profile_ID", TB.checked_scalar(profiles_day.select("user_id")))
+
+
 def fact_defaults(day) -> dict[str, Column]:
     return {
         "Profile_ID": F.lit(None).cast("bigint"),
@@ -222,9 +247,8 @@ def incremental_load(spark: SparkSession, wh: Warehouse, run_date=None, calendar
     calendar = date_dimension(spark, calendar_start, day)
 
     fact = spark.table(wh.table("OwnedSets"))
-    source = ownership_rows(landed("Users", "Sets"))
-    fresh = TB.new_rows_for_merge(fact, source, FACT_KEY, fact_defaults(day))
-    merged = stamp_profiles(fact.unionByName(fresh), profiles_day)
+    fresh = TB.new_rows_for_merge(fact, landed.owned(), wh.fact_key, fact_defaults(day))
+    merged = stamp_owners(wh, fact.unionByName(fresh), profiles_day)
 
     tag = max(day, last_loaded_day(spark, wh)).isoformat()
     staged = {
@@ -256,7 +280,8 @@ def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_af
     A day whose four inputs are not all landed under zero-padded paths is skipped and logged with the
     missing datasets. ``stop_after`` ends the run after that day, as a stop part-way would; calling again
     resumes from the fact's recorded day, so a resumed run equals an uninterrupted one.
-    A day whose inputs are damaged fails the run there, with every earlier day loaded.
+    A day whose inputs are damaged fails the run there, with every earlier day loaded. In a single owner's
+    warehouse, a day with several profile rows of the owner is logged as ambiguous and left out.
     """
     first = last_loaded_day(spark, wh) + dt.timedelta(days=1)
     last = _date(end)
@@ -268,8 +293,11 @@ def catch_up_loads(spark: SparkSession, wh: Warehouse, end="2025-01-31", stop_af
         missing = [f"{a.source}/{a.dataset}" for a in found[day] if not a.present]
         if missing:
             log_load(spark, wh, day, "skipped", missing)
-        else:
+            continue
+        try:
             incremental_load(spark, wh, day, found=found[day])
+        except TB.ScalarTooManyRowsError:
+            log_load(spark, wh, day, "ambiguous profile")
     return spark.table(wh.table("OwnedSets"))
 
 

@@ -6,6 +6,8 @@ All set numbers, users and prices below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from test_loads import D1, Landing, curated_rows, warehouse
 DAYS = [D1 + dt.timedelta(days=i) for i in range(4)]
 OWNED = [{42: ["A-1", "B-1"], 7: ["A-1"]}, {42: ["A-1", "C-1", "C-1", None], 7: ["D-1"], 8: ["A-1"]},
          {42: ["C-1", "E-1"], 7: ["D-1", "D-1", "D-1", None]}, {42: ["F-1", "C-1"], 8: ["G-1"]}]
+OWNER_FACT = "set_num string, Profile_ID long, Date date, Price decimal(10,2)"
 PROFILES = [[42, 7], [7], [42], [42, 8]]
 
 
@@ -68,6 +71,31 @@ def test_a_late_day_leads_to_the_same_warehouse_as_one_in_time(spark, tmp_path):
     assert state(spark, wh) == want
 
 
+def test_a_single_owners_warehouse(spark, tmp_path):
+    """Only user 42's rows count, sets are known by number alone, and a day with two profiles is left out."""
+    landing = land(tmp_path / "raw")
+    landing.profile(DAYS[2], [42, 42, 7])
+    wh = replace(warehouse(spark, tmp_path, landing.root), owner=42)
+    assert rows_of(loads.full_load(spark, wh, D1)) == rows_of(spark.createDataFrame(
+        [("A-1", None, None, None), ("B-1", None, None, None)], OWNER_FACT))
+    loads.catch_up_loads(spark, wh, DAYS[2])
+    assert [statuses(spark, wh)[d] for d in DAYS[:3]] == ["loaded", "loaded", "ambiguous profile"]
+    assert loads.last_loaded_day(spark, wh) == DAYS[1]
+    before = state(spark, wh)
+    with pytest.raises(TB.ScalarTooManyRowsError):
+        loads.incremental_load(spark, wh, DAYS[2])
+    assert state(spark, wh) == before
+    fact = loads.incremental_load(spark, wh, DAYS[3])
+    price = Decimal("0.00")
+    assert rows_of(fact) == rows_of(spark.createDataFrame(
+        [("A-1", 42, None, None), ("B-1", 42, None, None), *[("C-1", 42, DAYS[1], price)] * 2, (None, 42, DAYS[1], price),
+         ("F-1", 42, DAYS[3], price)], OWNER_FACT))
+    assert [r.user_id for r in spark.table(wh.table("Profile")).collect()] == [42]
+    landing.profile(DAYS[2], [7])
+    fact = corrections.backfill_day(spark, wh, DAYS[2])
+    assert fact.where("set_num = 'E-1'").first() == ("E-1", 42, DAYS[2], price) and fact.count() == 7
+
+
 def test_rolled_back_loads_can_be_loaded_again(spark, tmp_path):
     landing = land(tmp_path / "raw")
     wh = caught_up(spark, tmp_path, landing, end=DAYS[1])
