@@ -228,7 +228,7 @@ def quarantine_set_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def single_owner_load(spark: SparkSession, folder: str, owner: int = 4242, day=NEXT_DAY) -> DataFrame:
-    """The daily load for one owner under the original rules: merge on set number alone, then stamp
+    """The daily load for one owner: merge on set number alone, then stamp
     every row with the owner's single profile of ``day``; two profile rows stop it before any write."""
     scalar = read_day(spark, folder, "profile_snapshots", day).where(F.col("user_id") == owner).select("user_id")
     stamp = TB.checked_scalar(scalar)
