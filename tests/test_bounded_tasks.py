@@ -12,7 +12,7 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [col.refetched_pages])
+@pytest.mark.parametrize("report", [col.refetched_pages, col.page_completeness])
 def test_pages_are_grouped_once_without_a_join(spark, small, report):
     assert "Join" not in plan(report(spark, small))
 
