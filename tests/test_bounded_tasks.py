@@ -17,6 +17,11 @@ def test_pages_are_grouped_once_without_a_join(spark, small, report):
     assert "Join" not in plan(report(spark, small))
 
 
+@pytest.mark.parametrize("report", [col.first_seen_owned])
+def test_owned_sets_are_dealt_over_all_partitions(spark, small, report):
+    assert "REPARTITION_BY_NUM" in plan(report(spark, small))
+
+
 def test_copies_differ_by_a_null_field_or_a_microsecond(spark):
     def page(doc_id, page, element):
         return f"SELECT {doc_id}L doc_id, 1L user_id, int(null) list_id, DATE'2025-01-02' load_date, {page} page, " \
