@@ -17,7 +17,7 @@ def test_pages_are_grouped_once_without_a_join(spark, small, report):
     assert "Join" not in plan(report(spark, small))
 
 
-@pytest.mark.parametrize("report", [col.first_seen_owned])
+@pytest.mark.parametrize("report", [col.first_seen_owned, col.set_owner_counts_daily])
 def test_owned_sets_are_dealt_over_all_partitions(spark, small, report):
     assert "REPARTITION_BY_NUM" in plan(report(spark, small))
 
