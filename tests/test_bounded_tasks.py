@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from starload.operators import coownership
 from starload.plans import collection_reports as col
 from starload.operators.collections import refetched_pages
 
@@ -34,3 +35,19 @@ def test_copies_differ_by_a_null_field_or_a_microsecond(spark):
     pages = spark.sql(" UNION ALL ".join(page(*r) for r in rows))
     got = {r.page: (r.copies, r.kept_doc_id, r.same_results) for r in refetched_pages(pages).collect()}
     assert got == {1: (2, 2, True), 2: (2, 4, False), 3: (2, 6, False)}
+
+
+def test_the_largest_collection_is_counted_without_pairing_its_sets(spark):
+    store = [(1, f"{i}-1") for i in range(3000)]
+    few = [(user, f"{i}-1") for user in (2, 3) for i in range(user)]
+    pairs = coownership.co_ownership_pairs(spark.createDataFrame(store + few, "user_id long, set_num string"), 2)
+    assert "Pandas" not in plan(pairs)
+    got = {(r.set_a, r.set_b): r.owners for r in pairs.collect()}
+    assert got == {("0-1", "1-1"): 3, ("0-1", "2-1"): 2, ("1-1", "2-1"): 2}
+
+
+def test_long_lists_are_paired_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(coownership, "LIST_PART", 3)
+    held = spark.createDataFrame([(1, f"{i:02}") for i in range(20)], "user_id long, set_num string")
+    got = [(r.set_a, r.set_b, r.owners) for r in coownership.co_ownership_pairs(held, 1).collect()]
+    assert sorted(got) == [(f"{i:02}", f"{j:02}", 1) for i in range(20) for j in range(i + 1, 20)]
