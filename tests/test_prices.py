@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from statistics import median
 
-from conftest import data_root
 from pyspark.sql import functions as F
 
 from starload.operators.prices import estimate_prices, trimmed
@@ -14,7 +13,7 @@ from starload.sources.tables import read_day, read_table
 
 
 def test_estimates_fit_later_purchases(spark):
-    folder = os.path.join(data_root(), "sf0.01")
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     estimates = set_price_estimates(spark, folder)
     listed = read_day(spark, folder, "set_snapshots", "2025-01-31").select(trimmed("set_num").alias("set_num")).distinct()
     assert estimates.count() == listed.count() == estimates.join(listed, "set_num").where("price_estimate > 0").count()
